@@ -147,3 +147,77 @@ def normalize_candles(spark: SparkSession, root: str, norm: float = 7800.0) -> D
 
 def chunk_sequences(spark: SparkSession, root: str, n: int = 11520, seq_len: int = 5) -> DataFrame:
     return C.chunk_sequences(latest_candles(spark, root, n), seq_len)
+
+
+def running_totals(spark: SparkSession, root: str) -> DataFrame:
+    from tradeloom.operators.ticker import running_totals as totals
+
+    return totals(trades(spark, root))
+
+
+def tick_direction(spark: SparkSession, root: str) -> DataFrame:
+    from tradeloom.operators.ticker import tick_direction as ticks
+
+    return ticks(trades(spark, root))
+
+
+def feed_latency_hourly(spark: SparkSession, root: str) -> DataFrame:
+    from tradeloom.operators.ticker import feed_latency_hourly as latency
+    from tradeloom.operators.trades import parse_messages
+
+    feed = spread_small_input(read_table(spark, root, "ticker_feed"))
+    return latency(parse_messages(feed, "message", ("seq", "received_at")))
+
+
+def store_typed_trades(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Parse every landed record, store typed trades by trade date and rejects in quarantine.
+
+    Writes ``out/trades`` (partitioned by ``trade_date``; only the dates
+    present are replaced, so a rerun is idempotent) and ``out/quarantine``;
+    returns the stored trades.
+    """
+    from tradeloom.operators.trades import TRADE_COLUMNS
+    from tradeloom.session import fresh_dir
+    from tradeloom.sources import store
+
+    out = out or fresh_dir(spark, "typed_trades")
+    trades_path = store.join_path(out, "trades")
+    store.replace_partitions(trades(spark, root), trades_path, ["trade_date"])
+    store.replace_table(bad_records(spark, root), store.join_path(out, "quarantine"))
+    return spark.read.parquet(trades_path).select(*TRADE_COLUMNS)
+
+
+def store_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the records that yield no trade to ``out/quarantine`` and return them."""
+    from tradeloom.session import fresh_dir
+    from tradeloom.sources import store
+
+    out = out or fresh_dir(spark, "quarantine")
+    return store.replace_table(bad_records(spark, root), store.join_path(out, "quarantine"))
+
+
+def rebuild_trade_dates(spark: SparkSession, root: str, dates=None, out: str | None = None) -> DataFrame:
+    """Recompute stored typed trades for the chosen trade dates (default: all).
+
+    Only the partitions of those dates are replaced; other dates are left as
+    stored. Running it twice leaves the same table as running it once.
+    """
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tradeloom.operators.trades import TRADE_COLUMNS
+    from tradeloom.session import fresh_dir
+    from tradeloom.sources import store
+
+    out = out or fresh_dir(spark, "typed_trades")
+    chosen = trades(spark, root)
+    if dates is not None:
+        wanted = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates]
+        chosen = chosen.where(F.col("trade_date").isin(wanted))
+    path = store.join_path(out, "trades")
+    store.replace_partitions(chosen, path, ["trade_date"])
+    stored = spark.read.parquet(path).select(*TRADE_COLUMNS)
+    if dates is not None:
+        stored = stored.where(F.col("trade_date").isin(wanted))
+    return stored
