@@ -12,7 +12,7 @@ JOBS = [n for n in reference_sql.names() if getattr(getattr(P, n, None), "__modu
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_matches_reference(spark, name):
+def test_matches_duckdb_statement(spark, name):
     root = data_dir("sf0.01")
     actual = [tuple(r) for r in getattr(P, name)(spark, root).collect()]
     expected = duckdb_rows(reference_sql.statement(name), root)
