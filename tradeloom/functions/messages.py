@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.timecols import floor_div, from_epoch_seconds
 
-ENVELOPE_PATH = "$.trade"
-BARE_PATH = "$"
+ENVELOPE_PATH = "$[0].trade"
+BARE_PATH = "$[0]"
+
+# Times from here on (the year 10,000) are no times.
+MAX_EPOCH_MS = 253402300800000
 
 ROUNDING_MODES = ("nearest", "floor")
 
 
 def parse_document(text: Column) -> Column:
-    """VARIANT of a JSON text, or NULL when it does not parse."""
-    return F.try_parse_json(text)
+    """VARIANT of a list that holds the JSON text's document, or NULL when it does not parse.
+
+    The parser ignores what follows a document; inside brackets, text that
+    follows makes the whole unparsable.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
 
 # The message keys as they arrive (case-sensitive), and the names they take
@@ -54,6 +61,11 @@ def _as(node: Column, type_name: str) -> Column:
     return F.try_variant_get(node, "$", type_name)
 
 
+def _epoch_ms(node: Column) -> Column:
+    ms = _as(node, "bigint")
+    return F.when(F.abs(ms) < MAX_EPOCH_MS, ms)
+
+
 def message_columns(msg: Column, rounding: str = "nearest") -> dict[str, Column]:
     """Typed trade fields of a message struct (see ``message_struct``).
 
@@ -62,18 +74,19 @@ def message_columns(msg: Column, rounding: str = "nearest") -> dict[str, Column]
     are NULL, which is what the validity rules test.
     """
     t_node = msg["trade_ms"]
-    t_ms = _as(t_node, "bigint")
+    t_ms = _epoch_ms(t_node)
+    id_node = msg["trade_id"]
     trade_time_ms = F.when(t_ms.isNotNull() & ~F.schema_of_variant(t_node).startswith("STRING"), t_ms)
     price = _as(msg["price"], "double")
     quantity = _as(msg["quantity"], "double")
     trade_time = from_epoch_seconds(epoch_ms_to_seconds(trade_time_ms, rounding))
     return {
         "symbol": _as(msg["symbol"], "string"),
-        "trade_id": _as(msg["trade_id"], "bigint"),
+        "trade_id": F.when(F.schema_of_variant(id_node) != "BOOLEAN", _as(id_node, "bigint")),
         "trade_time": trade_time,
         "trade_time_ms": trade_time_ms,
         "trade_date": F.to_date(trade_time),
-        "event_time": from_epoch_seconds(epoch_ms_to_seconds(_as(msg["event_ms"], "bigint"), rounding)),
+        "event_time": from_epoch_seconds(epoch_ms_to_seconds(_epoch_ms(msg["event_ms"]), rounding)),
         "event_type": _as(msg["event_type"], "string"),
         "price": price,
         "quantity": quantity,

@@ -38,13 +38,27 @@ def typed_options(text: Column) -> Column:
     return F.from_json(text, OPTIONS_SCHEMA, _READ)
 
 
-def options_key(opts: Column) -> Column:
-    """Content key of a typed options struct: equal exactly when the parsed documents are.
+def _canonical(value: Column) -> Column:
+    """A JSON value as text, where equal numbers have one spelling."""
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(is_number, F.try_variant_get(value, "$", "double").cast("string")).otherwise(F.to_json(value))
 
-    The struct fixes key order and numbers are doubles, so quoting, key order
-    and number spelling do not change the key.
+
+def options_key(text: Column) -> Column:
+    """Content key of an options text: equal exactly when the parsed documents are.
+
+    Quoting of keys, their order and the spelling of numbers do not matter;
+    any other difference does, also in fields that training never reads.
     """
-    return F.sha2(F.to_json(opts), 256)
+    fields = F.try_variant_get(options_document(text), "$", "map<string, variant>")
+
+    def field(name: Column) -> Column:
+        value = F.element_at(fields, name)
+        items = F.transform(F.try_variant_get(value, "$", "array<variant>"), _canonical)
+        shown = F.when(F.schema_of_variant(value).startswith("ARRAY"), F.concat(F.lit("["), F.array_join(items, ",", "null"), F.lit("]"))).otherwise(_canonical(value))
+        return F.concat(F.to_json(F.struct(name.alias("k"))), F.coalesce(shown, F.lit("null")))
+
+    return F.sha2(F.array_join(F.transform(F.array_sort(F.map_keys(fields)), field), ";"), 256)
 
 
 def layers_are_integers(layers: Column) -> Column:
@@ -52,6 +66,11 @@ def layers_are_integers(layers: Column) -> Column:
     return F.forall(layers, lambda x: x.isNotNull() & (x == F.floor(x)))
 
 
+def whole_layers(layers: Column) -> Column:
+    """Layer sizes as integers; a size that is too large for one is NULL."""
+    return F.transform(layers, lambda x: x.try_cast("int"))
+
+
 def display_name(identifier: Column) -> Column:
     """The identifier up to its first ``__``."""
     return F.substring_index(identifier, "__", 1)

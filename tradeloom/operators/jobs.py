@@ -20,13 +20,18 @@ FORM_NORM = 7800.0
 IDENTIFIER_SUFFIX_MOD = 1_000_000_000
 
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_LAYERS = r"^[+-]?[0-9]+( *, *[+-]?[0-9]+)*$"
+_LAYERS = r"^[+-]?[0-9]+(\s*,\s*[+-]?[0-9]+)*$"
 
 
 def _text(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(""))
 
 
+def _trimmed(text: Column) -> Column:
+    """Text without white space at its ends, tabs and line breaks included."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def build_job_options(requests: DataFrame) -> DataFrame:
     """Typed training options from raw form submissions.
 
@@ -34,10 +39,7 @@ def build_job_options(requests: DataFrame) -> DataFrame:
     keep their id with ``valid = false`` and NULL options. The identifier suffix
     is a repeatable hash of the request id, up to nine digits.
     """
-    lr = F.trim(_text("learn_rate"))
-    et = F.trim(_text("error_thresh"))
-    it = F.trim(_text("iterations"))
-    hl = F.trim(_text("hidden_layers"))
+    lr, et, it, hl = (_trimmed(_text(c)) for c in ("learn_rate", "error_thresh", "iterations", "hidden_layers"))
 
     def number(t: Column, empty_is_zero: bool) -> Column:
         parsed = F.when(t.rlike(_NUMBER), t.cast("double"))
@@ -47,8 +49,10 @@ def build_job_options(requests: DataFrame) -> DataFrame:
     layers_ok = (hl == "") | hl.rlike(_LAYERS)
     valid = lr_n.isNotNull() & et_n.isNotNull() & it_n.isNotNull() & layers_ok
     layers = F.when(hl == "", F.array().cast("array<int>")).otherwise(
-        F.transform(F.split(hl, ","), lambda x: F.trim(x).cast("int"))
+        F.transform(F.split(hl, ","), lambda x: _trimmed(x).try_cast("int"))
     )
+    # A layer size that is no integer of ordinary size makes the request invalid.
+    valid = valid & F.forall(layers, lambda x: x.isNotNull())
     suffix = F.pmod(F.xxhash64(F.col("request_id")), F.lit(IDENTIFIER_SUFFIX_MOD)).cast("string")
 
     def v(c: Column) -> Column:
@@ -118,15 +122,15 @@ def parse_job_options(jobs: DataFrame) -> DataFrame:
             "train",
             F.col("_o.learningRate").alias("learning_rate"),
             F.col("_o.errorThresh").alias("error_thresh"),
-            F.col("_o.iterations").cast("int").alias("iterations"),
-            F.col("_o.logPeriod").cast("int").alias("log_period"),
-            F.col("_o.hiddenLayers").cast("array<int>").alias("hidden_layers"),
+            F.col("_o.iterations").try_cast("int").alias("iterations"),
+            F.col("_o.logPeriod").try_cast("int").alias("log_period"),
+            O.whole_layers(F.col("_o.hiddenLayers")).alias("hidden_layers"),
             F.col("_o.norm").alias("norm"),
             F.col("_o.email").alias("email"),
             F.col("_o.identifier").alias("identifier"),
             O.display_name(F.col("_o.identifier")).alias("display_name"),
-            O.layers_label(F.col("_o.hiddenLayers").cast("array<int>")).alias("layers_label"),
-            O.options_key(F.col("_o")).alias("ops_key"),
+            O.layers_label(O.whole_layers(F.col("_o.hiddenLayers"))).alias("layers_label"),
+            O.options_key(F.col("ops")).alias("ops_key"),
         )
     )
 
@@ -183,8 +187,8 @@ def trainable_pending_jobs(jobs: DataFrame, completions: DataFrame) -> DataFrame
 
 def next_jobs(jobs: DataFrame, completions: DataFrame, n: int | None = 1) -> DataFrame:
     """The ``n`` oldest trainable pending jobs by (date, id); all of them when ``n`` is None."""
-    ordered = trainable_pending_jobs(jobs, completions).orderBy("date", "id")
-    return ordered.limit(n) if n is not None else ordered
+    waiting = trainable_pending_jobs(jobs, completions)
+    return waiting if n is None else waiting.orderBy("date", "id").limit(n)
 
 
 def job_by_id(jobs: DataFrame, job_id: int | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ def keyed_models(models: DataFrame) -> DataFrame:
     ok = O.is_object_document(F.col("ops"))
     return models.withColumn("_o", F.when(ok, o)).select(
         "*",
-        F.when(ok, O.options_key(F.col("_o"))).alias("ops_key"),
+        F.when(ok, O.options_key(F.col("ops"))).alias("ops_key"),
         F.col("_o.identifier").alias("identifier"),
         F.col("_o.errorThresh").alias("error_thresh_opt"),
         F.col("_o.norm").alias("norm"),
@@ -43,7 +43,7 @@ def job_keys(jobs: DataFrame) -> DataFrame:
         F.col("date").alias("job_date"),
         "train",
         F.when(ok, O.display_name(o["identifier"])).alias("display_name"),
-        F.when(ok, O.options_key(o)).alias("ops_key"),
+        F.when(ok, O.options_key(F.col("ops"))).alias("ops_key"),
     )
 
 
@@ -222,7 +222,7 @@ def options_sweep_summary(models: DataFrame) -> DataFrame:
         "model_id",
         o["learningRate"].alias("learning_rate"),
         o["errorThresh"].alias("error_thresh"),
-        o["iterations"].cast("int").alias("iterations"),
+        o["iterations"].try_cast("int").alias("iterations"),
         o["hiddenLayers"].cast("array<int>").alias("hidden_layers"),
     )
     final = final_training_error(models).select("model_id", "last_err", "converged")

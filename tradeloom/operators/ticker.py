@@ -23,6 +23,13 @@ def _block(unit: str) -> Column:
     return truncate(F.col("trade_time"), unit)
 
 
+def _with_block(rows: DataFrame, blocks: DataFrame, block: str) -> DataFrame:
+    """Each row with its block's values; rows without a symbol have blocks of their own."""
+    blocks = blocks.withColumnsRenamed({"symbol": "_of_symbol", block: "_of_block"})
+    same = F.col("symbol").eqNullSafe(F.col("_of_symbol")) & F.col(block).eqNullSafe(F.col("_of_block"))
+    return rows.join(blocks, same).drop("_of_symbol", "_of_block")
+
+
 def _plus(a: Column, b: Column) -> Column:
     """a + b where NULL adds nothing, NULL when both are NULL."""
     return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0)))
@@ -49,7 +56,7 @@ def running_totals(trades: DataFrame, block: str = "hour") -> DataFrame:
         F.sum("_bq").over(before).alias("_oq"),
         F.sum("_bd").over(before).alias("_od"),
     )
-    joined = local.join(offsets, ["symbol", "_block"])
+    joined = _with_block(local, offsets, "_block")
     count = (F.col("_on") + F.col("_n")).cast("bigint")
     notional = _plus(F.col("_od"), F.col("_d"))
     return joined.select(
@@ -79,7 +86,7 @@ def tick_direction(trades: DataFrame, block: str = "hour") -> DataFrame:
         "symbol", "_block", F.lag("_last").over(Window.partitionBy("symbol").orderBy("_block")).alias("_carry")
     )
     prev = F.round(F.coalesce(F.col("_prev"), F.col("_carry"), F.lit(0.0)), 2)
-    return local.join(carried, ["symbol", "_block"]).select(
+    return _with_block(local, carried, "_block").select(
         "symbol", "trade_id", "trade_time", "price", prev.alias("prev_price"), tick_colour(prev, F.col("price")).alias("direction")
     )
 
@@ -107,7 +114,7 @@ def feed_latency_hourly(messages: DataFrame) -> DataFrame:
     carried = last.select("symbol", "hour", F.lag("_last").over(Window.partitionBy("symbol").orderBy("hour")).alias("_carry"))
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     return (
-        local.join(carried, ["symbol", "hour"])
+        _with_block(local, carried, "hour")
         .groupBy("symbol", "hour")
         .agg(
             F.count(F.lit(1)).alias("messages"),

@@ -13,14 +13,14 @@ from tradeloom.operators import candles as C
 from tradeloom.operators import reports as R
 from tradeloom.operators.trades import parse_trades, quarantine_bad_records
 from tradeloom.sources.landing import split_landed_records
-from tradeloom.sources.tables import read_table, spread_small_input
+from tradeloom.sources.tables import read_table
 
 AS_OF = R.DEFAULT_AS_OF
 
 
 def trades(spark: SparkSession, root: str, rounding: str = "nearest") -> DataFrame:
     """Typed trades of every landed record under ``root``."""
-    return parse_trades(spread_small_input(read_table(spark, root, "trade_records")), rounding)
+    return parse_trades(read_table(spark, root, "trade_records"), rounding)
 
 
 def split_records(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +32,7 @@ def typed_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bad_records(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_bad_records(spread_small_input(read_table(spark, root, "trade_records")))
+    return quarantine_bad_records(read_table(spark, root, "trade_records"))
 
 
 def minute_candles(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +165,7 @@ def feed_latency_hourly(spark: SparkSession, root: str) -> DataFrame:
     from tradeloom.operators.ticker import feed_latency_hourly as latency
     from tradeloom.operators.trades import parse_messages
 
-    feed = spread_small_input(read_table(spark, root, "ticker_feed"))
+    feed = read_table(spark, root, "ticker_feed")
     return latency(parse_messages(feed, "message", ("seq", "received_at")))
 
 

@@ -12,9 +12,9 @@ run after an interrupted one, leaves the same table as one clean run:
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -25,20 +25,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, as Spark's own writers make it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     if not exists(spark, path):
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
+    return reader.parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions that ``df`` holds rows for."""
+    # Unlike repartition, the hint splits a large partition over several tasks.
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -56,8 +61,8 @@ def append_missing(df: DataFrame, path: str, key: list[str]) -> DataFrame:
     spark = df.sparkSession
     stored = read_or_none(spark, path)
     new = df if stored is None else df.join(stored.select(*key).distinct(), key, "left_anti")
-    staging = path.rstrip("/") + "._staging"
-    new.write.mode("overwrite").parquet(staging)
+    staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
+    new.write.parquet(staging)
     fresh = spark.read.parquet(staging)
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(staging)

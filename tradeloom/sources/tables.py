@@ -105,18 +105,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An empty DataFrame with a table's schema."""
     return spark.createDataFrame([], SCHEMAS[name])
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a batch scan that has fewer splits than the cluster has cores.
-
-    Parsing is CPU-bound; a table stored as a few large row groups would
-    otherwise parse in a few tasks. A large table already has many splits and
-    is returned unchanged, so no shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

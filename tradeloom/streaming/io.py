@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeloom.sources.tables import SCHEMAS
+from tradeloom.sources import store
+from tradeloom.sources.tables import SCHEMAS, table_path
 
 DEFAULT_TRIGGER = "300 seconds"  # the delivery buffer of the feed
 
@@ -23,9 +24,12 @@ DEFAULT_TRIGGER = "300 seconds"  # the delivery buffer of the feed
 def read_table_stream(spark: SparkSession, folder: str, name: str, files: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of one table as they appear in ``folder``.
 
-    ``files`` is a glob on file names (default ``<name>.parquet``); in a landing
-    folder it is typically ``*.parquet``.
+    ``files`` is a glob on file names; in a landing folder it is typically
+    ``*.parquet``. Without it the table ``<name>.parquet`` is read, which may be
+    one file or a folder of part files.
     """
+    if files is None and store.is_folder(spark, table_path(folder, name)):
+        folder, files = table_path(folder, name), "*"
     reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", files or f"{name}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
