@@ -99,6 +99,18 @@ def _statistics(batches):
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(list(stats), pa.list_(pa.float64()))], names=["doc_id", "stats"])
 
 
+def _all_statistics(docs: DataFrame) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return stored(texts.mapInArrow(_statistics, "doc_id long, stats array<double>"), "text-statistics")
+
+
+def fit(stats: DataFrame, labels: DataFrame) -> QuadraticDiscriminant:
+    """The discriminant of ``stats(doc_id, stats)`` by ``labels(doc_id, quality)`` outside the held-out fold."""
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("label")).where("label in (0, 1)").where(fold() != 0)
+    sample = stats.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(MAX_LABELLED).select("stats", "label").toPandas()
+    return QuadraticDiscriminant(np.array(sample["stats"].tolist()).reshape(-1, len(_STATS)), sample["label"].to_numpy())
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for every row of ``docs(doc_id, text)``.
 
@@ -108,16 +120,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     text gets the share of class 1. Repeated rows are scored alike. Other
     columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    stats = stored(texts.mapInArrow(_statistics, "doc_id long, stats array<double>"), "text-statistics")
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("label")).where("label in (0, 1)").where(fold() != 0)
-    sample = stats.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(MAX_LABELLED).select("stats", "label").toPandas()
-    width = len(_STATS)
-    model = QuadraticDiscriminant(np.array(sample["stats"].tolist()).reshape(-1, width), sample["label"].to_numpy())
+    stats = _all_statistics(docs)
+    model = fit(stats, labels)
 
     def score(batches):
         for batch in batches:
-            rows = batch["stats"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            rows = batch["stats"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(_STATS))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(model.score(rows), pa.float64())], names=["doc_id", "score"])
 
     scored = stats.mapInArrow(score, "doc_id long, score double")
@@ -130,9 +138,11 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that the classifier rejects; rows without an id stay.
+    """``docs`` without the rows whose text the classifier rejects."""
+    model = fit(_all_statistics(docs), labels)
 
-    Where an id has several texts, one rejected text takes all of them out.
-    """
-    bad = quality_scores(docs, labels).where("predicted = 0").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    def keep(batches):
+        for batch in text_slices(batches):
+            yield batch.filter(pa.array(model.score(text_statistics(batch["text"])) >= KEEP_FROM))
+
+    return docs.mapInArrow(keep, docs.schema)
