@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.llm.components import connected_components, split_groups
+from tradeloom.llm.idsets import may_contain, without_ids
 from tradeloom.llm.tables import read, stored
 from tradeloom.llm.words import Words, text_slices
 
@@ -201,15 +202,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     first = known.groupBy("digest").agg(F.min("doc_id").alias("b"))
     copies = known.select("doc_id", "digest").join(first, "digest").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
     nodes = first.select(F.col("b").alias("doc_id"), "digest")
-    kept = known.join(nodes, ["doc_id", "digest"], "left_semi")
+    kept = known.join(nodes, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
 
-    banded = kept.select("doc_id", F.explode("bands").alias("band")).distinct()
+    banded = kept.select("doc_id", F.explode("bands").alias("band"))
     members = split_groups(_with_size(banded, "band"), "band", "doc_id", BLOCK_ROWS, HUBS)
     buckets = members.join(kept.select("doc_id", "sketch"), "doc_id").groupBy("band", "block").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
     loose = connected_components(buckets.select("members").mapInArrow(_alike_by_sketch, _EDGES))
 
     clustered = split_groups(_with_size(loose, "component"), "component", "node", BLOCK_ROWS, HUBS)
-    placed = stored(texts.join(clustered.withColumnRenamed("node", "doc_id"), "doc_id"), "alike-texts")
+    known_alike = may_contain(loose, "node")
+    placed = stored(texts.where(known_alike(F.col("doc_id"))).join(clustered.withColumnRenamed("node", "doc_id"), "doc_id"), "alike-texts")
     links = stored(_block_links(placed.select("component", "block", "doc_id", "text"), ["component", "block"]), "links")
     across = _links_across_blocks(placed.where(F.col("size") > BLOCK_ROWS), links)
     groups = connected_components(links.union(across).union(copies))
@@ -241,8 +243,10 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """``docs`` without those that repeat another: the smallest id of each group stays, once."""
-    groups = similar_groups(docs)
+    groups = stored(similar_groups(docs), "document-groups")
     repeats = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    again = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(repeats, "doc_id", "left_anti")
-    return kept.join(again, "doc_id", "left_anti").unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    again = stored(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    kept = without_ids(docs, repeats)
+    repeated = may_contain(again, "doc_id")(F.col("doc_id"))
+    twice = kept.where(repeated).join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return without_ids(kept, again).unionByName(twice)
