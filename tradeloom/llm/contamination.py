@@ -13,7 +13,7 @@ can be used; the documents are scanned once for each slice.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,22 +29,25 @@ RADIUS = 16
 ITEMS_PER_SLICE = 20_000
 
 _PARTS = 4
-_CHUNK = 1 << 17
-_BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+_CHUNK = 1 << 14
+_LONGEST = 1 << 15
 _HITS = "doc_id long, item_id long, start_word int, end_word int, similarity double"
 
 
 def _running_bits(values: np.ndarray) -> np.ndarray:
-    """Running count of each bit of ``values``, modulo 2**16, with a leading zero row."""
-    bits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((len(values) + 1, 64), dtype=np.uint16)
-    np.cumsum(bits, axis=0, dtype=np.uint16, out=sums[1:])
+    """Running count of each bit of fewer than 2**16 ``values``, with a leading zero row.
+
+    Each row is 64 counters of 16 bits, added and subtracted four at a time.
+    """
+    bits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1).astype(np.uint16).view(np.uint64)
+    sums = np.zeros((len(values) + 1, 16), dtype=np.uint64)
+    np.cumsum(bits, axis=0, out=sums[1:])
     return sums
 
 
 def _simhash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Fingerprints of the windows ``[start, end)``: the majority of each bit."""
-    ones = sums[ends] - sums[starts]
+    ones = (sums.take(ends, axis=0) - sums.take(starts, axis=0)).view(np.uint16)
     return np.packbits(ones > ((ends - starts) // 2).astype(np.uint16)[:, None], axis=1).view(np.uint64).ravel()
 
 
@@ -72,7 +75,7 @@ class _Items:
             maybe |= self.index[p, parts[:, p]]
         windows, items = [], []
         for i, own in enumerate(self.prints):
-            rows = np.flatnonzero(maybe & np.uint64(1 << i))
+            rows = np.flatnonzero((maybe & np.uint64(1 << i)) != 0)
             rows = rows[np.bitwise_count(prints[rows] ^ own) <= RADIUS]
             windows.append(rows)
             items.append(np.full(len(rows), i))
@@ -97,17 +100,21 @@ class _Items:
 
 @lru_cache(maxsize=2)
 def _index(items: tuple[tuple[int, str], ...]) -> list[_Items]:
-    """The items in groups of at most 64 whose lengths differ by less than an eighth."""
+    """The items in groups of at most 64 whose lengths differ by less than an eighth.
+
+    An item of more than ``_LONGEST`` shingles is searched in parts.
+    """
     values, first = Words(pa.array([t for _, t in items], pa.string())).shingles(SHINGLE_WORDS)
-    sized = sorted((int(first[i + 1] - first[i]), i) for i in range(len(items)) if first[i + 1] > first[i])
+    parts = [(i, values[at : min(at + _LONGEST, int(b))]) for i, (a, b) in enumerate(zip(first[:-1], first[1:])) for at in range(int(a), int(b), _LONGEST)]
+    sized = sorted((len(part), k) for k, (_, part) in enumerate(parts))
     groups: list[list[int]] = []
     shortest = 0
-    for n, i in sized:
+    for n, k in sized:
         if not groups or len(groups[-1]) == 64 or n > shortest * 9 // 8:
             groups.append([])
             shortest = n
-        groups[-1].append(i)
-    return [_Items([items[i][0] for i in g], [values[first[i] : first[i + 1]] for i in g]) for g in groups]
+        groups[-1].append(k)
+    return [_Items([items[parts[k][0]][0] for k in g], [parts[k][1] for k in g]) for g in groups]
 
 
 def _starts(first: np.ndarray, width: int, shortest: int, step: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,28 +131,33 @@ def _starts(first: np.ndarray, width: int, shortest: int, step: int) -> tuple[np
     )
 
 
-def _scan(items: tuple[tuple[int, str], ...]):
+def _places(groups: list[_Items], texts: pa.Array) -> list[tuple[int, int, int, int, float]]:
+    """``(text, item id, start word, end word, similarity)`` of every item found in ``texts``."""
+    values, first = Words(texts).shingles(SHINGLE_WORDS)
+    found: dict[tuple[int, int, int], tuple[int, float]] = {}
+    spans = [(g, *_starts(first, g.width, g.shortest, max(1, g.width // 8))) for g in groups]
+    widest = max((g.width for g in groups), default=0)
+    for at in range(0, len(values), _CHUNK):
+        sums = _running_bits(values[at : at + _CHUNK + widest])
+        for group, starts, ends in spans:
+            own = (starts >= at) & (starts < at + _CHUNK)
+            low = starts[own]
+            windows, which = group.near(_simhash(sums, low - at, ends[own] - at))
+            docs = np.searchsorted(first, low[windows], side="right") - 1
+            for start, i, d in zip(low[windows].tolist(), which.tolist(), docs.tolist()):
+                a, b = int(first[d]), int(first[d + 1])
+                match = group.aligned(i, values[a:b], start - a)
+                if match and match[2] >= THRESHOLD:
+                    found[d, group.ids[i], match[0]] = match[1:]
+    return [(d, item, a, b + SHINGLE_WORDS - 1, x) for (d, item, a), (b, x) in found.items()]
+
+
+def _hits(items: tuple[tuple[int, str], ...]):
     def scan(batches):
         groups = _index(items)
         for batch in text_slices(batches, max_bytes=1 << 20):
-            values, first = Words(batch["text"]).shingles(SHINGLE_WORDS)
-            found: dict[tuple[int, int, int], tuple[int, float]] = {}
-            spans = [(g, *_starts(first, g.width, g.shortest, max(1, g.width // 8))) for g in groups]
-            widest = max((g.width for g in groups), default=0)
-            for at in range(0, len(values), _CHUNK):
-                sums = _running_bits(values[at : at + _CHUNK + widest])
-                for group, starts, ends in spans:
-                    own = (starts >= at) & (starts < at + _CHUNK)
-                    low = starts[own]
-                    windows, which = group.near(_simhash(sums, low - at, ends[own] - at))
-                    docs = np.searchsorted(first, low[windows], side="right") - 1
-                    for start, i, d in zip(low[windows].tolist(), which.tolist(), docs.tolist()):
-                        a, b = int(first[d]), int(first[d + 1])
-                        match = group.aligned(i, values[a:b], start - a)
-                        if match and match[2] >= THRESHOLD:
-                            found[d, group.ids[i], match[0]] = match[1:]
             ids = batch["doc_id"].to_pylist()
-            rows = [(ids[d], item, a, b + SHINGLE_WORDS - 1, x) for (d, item, a), (b, x) in found.items()]
+            rows = [(ids[d], *rest) for d, *rest in _places(groups, batch["text"])]
             columns = list(zip(*rows)) if rows else [[]] * 5
             types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.float64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "item_id", "start_word", "end_word", "similarity"])
@@ -153,6 +165,26 @@ def _scan(items: tuple[tuple[int, str], ...]):
     return scan
 
 
+def _clean(items: tuple[tuple[int, str], ...]):
+    def scan(batches):
+        groups = _index(items)
+        for batch in text_slices(batches, max_bytes=1 << 20):
+            keep = np.ones(batch.num_rows, dtype=bool)
+            keep[[d for d, *_ in _places(groups, batch["text"])]] = False
+            yield batch.filter(pa.array(keep))
+
+    return scan
+
+
+def _slices(benchmark: DataFrame):
+    """The benchmark's items, in parts of about ``ITEMS_PER_SLICE``."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
+    slices = items.count() // ITEMS_PER_SLICE + 1
+    for s in range(slices):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == s).collect()
+        yield tuple((r.item_id, r.text) for r in part)
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where ``docs(doc_id, text)`` hold items of ``benchmark(item_id, text)``.
 
@@ -163,14 +195,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
-    slices = items.count() // ITEMS_PER_SLICE + 1
-    hits = None
-    for s in range(slices):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == s).collect()
-        found = texts.mapInArrow(_scan(tuple((r.item_id, r.text) for r in part)), _HITS)
-        hits = found if hits is None else hits.union(found)
-    return hits
+    found = [texts.mapInArrow(_hits(items), _HITS) for items in _slices(benchmark)]
+    return reduce(DataFrame.union, found)
 
 
 def document_hits(spark: SparkSession, root: str) -> DataFrame:
@@ -179,6 +205,7 @@ def document_hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows without an id stay."""
-    hits = benchmark_hits(docs, benchmark).select("doc_id").distinct()
-    return docs.join(hits, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose text holds a benchmark item."""
+    for items in _slices(benchmark):
+        docs = docs.mapInArrow(_clean(items), docs.schema)
+    return docs
