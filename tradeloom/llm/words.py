@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -151,3 +151,4 @@ def text_slices(batches, column: str = "text", max_bytes: int = BATCH_BYTES) ->
             stop = min(max(stop, at + 1), batch.num_rows)
             yield batch.slice(at, stop - at)
             at = stop
+        pa.default_memory_pool().release_unused()  # workers stay alive between stages
