@@ -147,3 +147,32 @@ def chunk_sequences(latest: DataFrame, seq_len: int = 5) -> DataFrame:
             ),
         ).alias("candles"),
     )
+
+
+def candle_gaps(minute_candles: DataFrame) -> DataFrame:
+    """Runs of minutes without a candle between a symbol's first and last one.
+
+    ``silent_minutes`` counts those in which no symbol has a candle. Active
+    minutes are numbered by day, so that a gap's count of them is the
+    difference between the numbers of the candles around it.
+    """
+    own = minute_candles.select("symbol", "time")
+    active = own.select("time").distinct().withColumn("day", truncate(F.col("time"), "day"))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)  # one row a day
+    before = active.groupBy("day").count().select("day", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("day").orderBy("time"))
+    numbered = active.withColumn("within", within).join(before, "day").select("time", (F.col("before") + F.col("within")).alias("number"))
+    following = Window.partitionBy("symbol").orderBy("time")
+    gaps = (
+        own.join(numbered, "time")
+        .select("symbol", "time", "number", F.lead("time").over(following).alias("next"), F.lead("number").over(following).alias("next_number"))
+        .withColumn("minutes", F.timestamp_diff("MINUTE", F.col("time"), F.col("next")) - 1)
+        .where("minutes > 0")
+    )
+    return gaps.select(
+        "symbol",
+        F.timestamp_add("MINUTE", F.lit(1), F.col("time")).alias("gap_start"),
+        F.timestamp_add("MINUTE", F.lit(-1), F.col("next")).alias("gap_end"),
+        "minutes",
+        (F.col("minutes") - (F.col("next_number") - F.col("number") - 1)).alias("silent_minutes"),
+    )

@@ -266,3 +266,40 @@ def duplicate_trade_report(trades: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+def vwap_minute(trades: DataFrame) -> DataFrame:
+    """Volume-weighted and plain mean price per symbol and minute; the former is null without volume."""
+    sums = (
+        trades.withColumn("time", truncate(F.col("trade_time"), "minute"))
+        .groupBy("symbol", "time")
+        .agg(*volume_aggregates(), F.sum(F.col("price") * F.col("quantity")).alias("paid"), F.count(F.lit(1)).alias("trades"))
+    )
+    vwap = F.when(F.col("volume") != 0, F.col("paid") / F.col("volume"))
+    return sums.select("symbol", "time", "volume", vwap.alias("vwap"), "volumeprice", "trades")
+
+
+def reconcile_trades(landed: DataFrame, ticker: DataFrame) -> DataFrame:
+    """Each trade of both feeds once, with how often either delivered it.
+
+    The values are those of the first landed delivery, or of the first ticker
+    message where none landed.
+    """
+    values = ["trade_time", "trade_date", "price", "quantity", "dollar", "buyer_order_id", "seller_order_id", "market_maker"]
+    first_landed = F.struct("landed_at", "file_name", "line_no", "envelope_no", *values)
+    first_ticker = F.struct("seq", *values)
+    both = landed.select("symbol", "trade_id", first_landed.alias("landed"), F.lit(None).alias("ticker")).unionByName(
+        ticker.select("symbol", "trade_id", F.lit(None).alias("landed"), first_ticker.alias("ticker"))
+    )
+    grouped = both.groupBy("symbol", "trade_id").agg(
+        F.min("landed").alias("landed"), F.min("ticker").alias("ticker"), F.count("landed").alias("landed_copies"), F.count("ticker").alias("ticker_copies")
+    )
+    has_landed = F.col("landed_copies") > 0
+    return grouped.select(
+        "symbol",
+        "trade_id",
+        *[F.when(has_landed, F.col(f"landed.{c}")).otherwise(F.col(f"ticker.{c}")).alias(c) for c in values],
+        F.when(has_landed, "landed").otherwise("ticker").alias("source"),
+        "landed_copies",
+        "ticker_copies",
+    )

@@ -17,7 +17,7 @@ from tradeloom.operators.candles import candles, latest_candles, normalize_candl
 from tradeloom.plans.trade_reports import trades
 from tradeloom.session import fresh_dir
 from tradeloom.sources import store
-from tradeloom.sources.tables import read_table
+from tradeloom.sources.tables import read_table, table_path
 
 AS_OF = "2026-02-11 00:00:00"
 
@@ -191,3 +191,26 @@ def save_forecasts(spark: SparkSession, root: str, out: str | None = None) -> Da
     path = store.join_path(out, "guesses")
     store.append_missing(packed, path, ["guess_id"])
     return spark.read.parquet(path)
+
+
+def forecast_vs_naive(spark: SparkSession, root: str) -> DataFrame:
+    return FC.forecast_vs_naive(forecast_candles(spark, root), _minute_candles(spark, root), forecast_lineage(spark, root))
+
+
+# ---- stored registry --------------------------------------------------------
+
+
+def create_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Create the job, model and forecast tables in ``out`` from those of ``root``; lists their columns.
+
+    Earlier tables of the same names are replaced.
+    """
+    out = out or fresh_dir(spark, "registry")
+    listed = []
+    for name in ("train_ops", "models", "guesses"):
+        table = store.replace_table(spark.read.parquet(table_path(root, name)), store.join_path(out, name))
+        counts = table.agg(F.count(F.lit(1)).alias("row_count"), F.array(*[F.count(F.col(c)) for c in table.columns]).alias("filled"))
+        columns = F.posexplode(F.arrays_zip(F.array(*map(F.lit, table.columns)).alias("name"), F.col("filled").alias("filled")))
+        rows = counts.select("row_count", columns.alias("at", "c"))
+        listed.append(rows.select(F.lit(name).alias("table_name"), (F.col("at") + 1).alias("position"), F.col("c.name").alias("column_name"), "row_count", F.col("c.filled").alias("filled")))
+    return listed[0].unionByName(listed[1]).unionByName(listed[2])

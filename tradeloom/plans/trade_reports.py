@@ -221,3 +221,25 @@ def rebuild_trade_dates(spark: SparkSession, root: str, dates=None, out: str | N
     if dates is not None:
         stored = stored.where(F.col("trade_date").isin(wanted))
     return stored
+
+
+def vwap_minute(spark: SparkSession, root: str) -> DataFrame:
+    return R.vwap_minute(trades(spark, root))
+
+
+def candle_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return C.candle_gaps(minute_candles(spark, root))
+
+
+def reconcile_trades(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store each trade of the landed and the live feed once, by trade date, in ``out/reconciled_trades``.
+
+    A rerun replaces the table, so later deliveries never add a second row.
+    """
+    from tradeloom.operators.trades import parse_messages
+    from tradeloom.session import fresh_dir
+    from tradeloom.sources import store
+
+    out = out or fresh_dir(spark, "reconciled")
+    one_each = R.reconcile_trades(trades(spark, root), parse_messages(read_table(spark, root, "ticker_feed")))
+    return store.replace_table(one_each, store.join_path(out, "reconciled_trades"), ("trade_date",)).select(*one_each.columns)

@@ -68,9 +68,10 @@ def append_missing(df: DataFrame, path: str, key: list[str]) -> DataFrame:
     return spark.read.parquet(staging)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as the whole table at ``path`` and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

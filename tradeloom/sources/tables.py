@@ -21,6 +21,15 @@ OUTPUT_STEP = T.StructType(
     ]
 )
 
+NETWORK_LAYER = T.StructType(
+    [
+        T.StructField("size", T.IntegerType()),
+        T.StructField("input", T.ArrayType(T.DoubleType())),
+        T.StructField("recurrent", T.ArrayType(T.DoubleType())),
+        T.StructField("bias", T.ArrayType(T.DoubleType())),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     # Landed feed lines, one file per delivery batch.
     "trade_records": T.StructType(
@@ -71,6 +80,15 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("ops", T.StringType()),
         ]
     ),
+    # Complete networks of trained models, matrices as flat lists.
+    "model_weights": T.StructType(
+        [
+            T.StructField("model_id", T.LongType()),
+            T.StructField("layers", T.ArrayType(NETWORK_LAYER)),
+            T.StructField("output", T.ArrayType(T.DoubleType())),
+            T.StructField("output_bias", T.ArrayType(T.DoubleType())),
+        ]
+    ),
     "guesses": T.StructType(
         [
             T.StructField("guess_id", T.LongType()),
