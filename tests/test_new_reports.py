@@ -75,3 +75,27 @@ def test_flat_network_equals_its_formula():
     assert lstm.from_flat([layer], output[:-1], bias) is None
     assert lstm.from_flat([{**layer, "bias": [None] * 8}], output, bias) is None
     assert lstm.from_flat([], output, bias) is None and lstm.from_flat([layer], None, bias) is None
+
+
+def test_displayed_stats(spark):
+    now = R.DEFAULT_AS_OF - dt.timedelta(hours=1)
+    rows = [("A", 1234567.8, 1.0), ("A", 0.005, 1.0), ("B", 2.0, None), ("C", 1e15, 2.0)]
+    trades = spark.createDataFrame(
+        [(s, now, now.date(), p, q, None if q is None else p * q) for s, p, q in rows],
+        "symbol string, trade_time timestamp_ntz, trade_date date, price double, quantity double, dollar double",
+    )
+    got = {r.symbol: (r.volume_text, r.notional_text, r.trades_text) for r in R.displayed_stats_24h(trades).collect()}
+    assert got == {"A": ("2.00", "1,234,567.81", "2.00"), "B": (None, None, "1.00"), "C": ("2.00", "2,000,000,000,000,000.00", "1.00")}
+
+
+def test_dashboard_reads_stored_trades_by_date(spark, scratch_dir):
+    from conftest import data_dir
+    from tradeloom.plans import trade_reports as P
+
+    shown = P.refresh_dashboard(spark, data_dir("sf0.001"), scratch_dir)
+    stats = {(r.symbol, r.trades) for r in shown.where("report = 'stats_24h'").collect()}
+    assert stats == {(r.symbol, r.trades) for r in P.stats_24h(spark, data_dir("sf0.001")).collect()} and stats
+    assert shown.where("report = 'minute_candles_24h' and (label is null or label <> date_format(time, 'HH:mm:ss'))").count() == 0
+    stored = spark.read.parquet(f"{scratch_dir}/trades")
+    plan = R.stats_24h(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(trade_date" in plan

@@ -60,6 +60,11 @@ def truncate(ts: Column, unit: str) -> Column:
     return from_epoch_seconds(secs - F.pmod(secs, F.lit(width)))
 
 
+def time_label(ts: Column) -> Column:
+    """Time of day as ``HH:MM:SS``."""
+    return F.substring(ts.cast("string"), 12, 8)
+
+
 def as_timestamp(value) -> Column:
     """A literal zoneless timestamp from a datetime or ISO text.
 

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.timecols import as_timestamp, epoch_millis, floor_div, truncate
+from tradeloom.functions.rounding import grouped_figure
+from tradeloom.functions.timecols import as_timestamp, epoch_millis, floor_div, time_label, truncate
 from tradeloom.operators.candles import candle_aggregates, candles, newest_per_symbol, volume_aggregates
 
 DEFAULT_AS_OF = dt.datetime(2026, 2, 11)
@@ -88,9 +89,37 @@ def _stats_aggregates() -> list[Column]:
     ]
 
 
-def stats_24h(trades: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Last-day volume, low, high, notional and trade count per symbol."""
-    return trailing_window(trades, as_of, 1).groupBy("symbol").agg(*_stats_aggregates())
+def stats_24h(trades: DataFrame, as_of=DEFAULT_AS_OF, extra: tuple[Column, ...] = ()) -> DataFrame:
+    """Last-day volume, low, high, notional and trade count per symbol, and ``extra`` aggregates."""
+    return trailing_window(trades, as_of, 1).groupBy("symbol").agg(*_stats_aggregates(), *extra)
+
+
+def _sum_as_text(exact: Column, value: Column) -> Column:
+    """A sum as displayed, from exact decimals unless a value is too large for them."""
+    total = F.when(F.count(exact) == F.count(value), F.try_sum(exact))
+    return F.coalesce(grouped_figure(total), grouped_figure(F.sum(value)))
+
+
+def displayed_stats_24h(trades: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """``stats_24h`` with its figures also as text, grouped and with two decimals."""
+    price, quantity = (F.col(c).try_cast("decimal(18,8)") for c in ("price", "quantity"))
+    texts = (
+        _sum_as_text(quantity, F.col("quantity")).alias("volume_text"),
+        _sum_as_text(price * quantity, F.col("dollar")).alias("notional_text"),
+        grouped_figure(F.count(F.lit(1))).alias("trades_text"),
+    )
+    return stats_24h(trades, as_of, texts)
+
+
+def dashboard_reports(trades: DataFrame, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """All that the dashboard shows: four charts and the last day's figures, by report name."""
+    return {
+        "hourly_candles_7d": hourly_candles_7d(trades, as_of),
+        "minute_candles_24h": minute_candles_24h(trades, as_of).withColumn("label", time_label(F.col("time"))),
+        "minute_volume_24h": minute_volume_24h(trades, as_of),
+        "hourly_volume_7d": hourly_volume_7d(trades, as_of),
+        "stats_24h": displayed_stats_24h(trades, as_of),
+    }
 
 
 def stats_24h_global(trades: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

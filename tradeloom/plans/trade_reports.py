@@ -243,3 +243,29 @@ def reconcile_trades(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or fresh_dir(spark, "reconciled")
     one_each = R.reconcile_trades(trades(spark, root), parse_messages(read_table(spark, root, "ticker_feed")))
     return store.replace_table(one_each, store.join_path(out, "reconciled_trades"), ("trade_date",)).select(*one_each.columns)
+
+
+DASHBOARD_SCHEMA = (
+    "report string, symbol string, time timestamp_ntz, label string, open double, high double, low double, close double, volume double, "
+    "volumeprice double, minprice double, maxprice double, totalprice double, trades bigint, volume_text string, notional_text string, trades_text string"
+)
+
+
+def refresh_dashboard(spark: SparkSession, root: str, out: str | None = None, as_of=AS_OF) -> DataFrame:
+    """Store typed trades by date in ``out/trades`` and every dashboard report, made from them, beside it.
+
+    Records are parsed once; the reports read only the dates they cover.
+    Returns the rows of all reports, named in column ``report``.
+    """
+    from pyspark.sql import functions as F
+
+    from tradeloom.session import fresh_dir
+    from tradeloom.sources import store
+
+    out = out or fresh_dir(spark, "dashboard")
+    typed = store.replace_table(trades(spark, root), store.join_path(out, "trades"), ("trade_date",))
+    rows = spark.createDataFrame([], DASHBOARD_SCHEMA)
+    for name, report in R.dashboard_reports(typed, as_of).items():
+        saved = store.replace_table(report, store.join_path(out, name))
+        rows = rows.unionByName(saved.withColumn("report", F.lit(name)), allowMissingColumns=True)
+    return rows
