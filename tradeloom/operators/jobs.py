@@ -249,3 +249,18 @@ def run_report(completions: DataFrame, jobs: DataFrame) -> DataFrame:
             (epoch_millis(F.col("ended")) - epoch_millis(F.col("started"))).alias("runtime_ms"),
         )
     )
+
+
+def jobs_to_repeat(chosen: DataFrame, jobs: DataFrame, completions: DataFrame, date: Column) -> DataFrame:
+    """New pending jobs with the options of the jobs in ``chosen(job_id)``.
+
+    Each options document is added once, and not at all while a job with equal
+    options is pending. Ids continue from the largest in ``jobs``.
+    """
+    keyed = jobs.select("id", "ops", F.when(O.is_object_document(F.col("ops")), O.options_key(F.col("ops"))).alias("ops_key"))
+    waiting = keyed.join(pending_jobs(jobs, completions).select("id"), "id", "left_semi").select("ops_key")
+    again = keyed.join(chosen.select(F.col("job_id").alias("id")), "id", "left_semi").where("ops_key is not null")
+    once = again.groupBy("ops_key").agg(F.min_by("ops", "id").alias("ops"), F.min("id").alias("first_id")).join(waiting, "ops_key", "left_anti")
+    last_id = jobs.select(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
+    numbered = consecutive_ids(once, [F.col("first_id")], last_id + 1, "id")
+    return numbered.select(F.col("id").cast("bigint").alias("id"), date.alias("date"), "ops", F.lit(True).alias("train"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeloom.functions.timecols import as_timestamp
 from tradeloom.operators import forecasts as FC
 from tradeloom.operators import jobs as J
 from tradeloom.operators import registry as RG
@@ -44,17 +45,21 @@ def validate_job_options(spark: SparkSession, root: str, out: str | None = None)
     return store.replace_table(bad, store.join_path(out, "job_quarantine"))
 
 
+def _own_job_table(spark: SparkSession, root: str, out: str) -> tuple[str, DataFrame]:
+    """The job table under ``out``, which starts as a copy of ``root``'s."""
+    path = store.join_path(out, "train_ops")
+    if not store.exists(spark, path):
+        _t(spark, root, "train_ops").withColumn("request_id", F.lit(None).cast("bigint")).write.parquet(path)
+    return path, spark.read.parquet(path)
+
+
 def submit_jobs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Append valid submissions as pending jobs to ``out/train_ops``; returns the appended rows.
 
     The job table under ``out`` starts as a copy of ``root``'s and records the
     request id of every submitted job, so a rerun appends nothing.
     """
-    out = out or fresh_dir(spark, "jobs")
-    path = store.join_path(out, "train_ops")
-    if not store.exists(spark, path):
-        _t(spark, root, "train_ops").withColumn("request_id", F.lit(None).cast("bigint")).write.parquet(path)
-    current = spark.read.parquet(path)
+    path, current = _own_job_table(spark, root, out or fresh_dir(spark, "jobs"))
     new = J.new_jobs(_t(spark, root, "job_requests"), current, submitted=current)
     return store.append_missing(new, path, ["request_id"]).select("id", "request_id", "date", "ops", "train")
 
@@ -214,3 +219,20 @@ def create_tables(spark: SparkSession, root: str, out: str | None = None) -> Dat
         rows = counts.select("row_count", columns.alias("at", "c"))
         listed.append(rows.select(F.lit(name).alias("table_name"), (F.col("at") + 1).alias("position"), F.col("c.name").alias("column_name"), "row_count", F.col("c.filled").alias("filled")))
     return listed[0].unionByName(listed[1]).unionByName(listed[2])
+
+
+def retrain_unprofitable_jobs(spark: SparkSession, root: str, out: str | None = None, as_of: str = AS_OF) -> DataFrame:
+    """Trade on each job's forecasts at actual prices and queue the options that lost money again.
+
+    New pending jobs are appended to ``out/train_ops``; a rerun appends none,
+    because those options are then pending. Returns the result of every job.
+    """
+    out = out or fresh_dir(spark, "retrain")
+    rising = FC.rising_forecasts(_t(spark, root, "guesses"))
+    spans = forecast_span(spark, root).join(rising, "guess_id", "left_semi")
+    gains = FC.forecast_gains(FC.forecast_actuals(spans, _minute_candles(spark, root)))
+    results = store.replace_table(FC.job_gains(forecast_lineage(spark, root), gains), store.join_path(out, "job_gains"))
+    path, current = _own_job_table(spark, root, out)
+    new = J.jobs_to_repeat(results.where("retrain"), current, _t(spark, root, "job_completions"), as_timestamp(as_of))
+    store.append_missing(new.withColumn("request_id", F.lit(None).cast("bigint")), path, ["id"])
+    return results

@@ -199,8 +199,8 @@ def store_quarantine(spark: SparkSession, root: str, out: str | None = None) ->
 def rebuild_trade_dates(spark: SparkSession, root: str, dates=None, out: str | None = None) -> DataFrame:
     """Recompute stored typed trades for the chosen trade dates (default: all).
 
-    Only the partitions of those dates are replaced; other dates are left as
-    stored. Running it twice leaves the same table as running it once.
+    Only the partitions of those dates are replaced, also where no trade is
+    left; other dates are left as stored. Running it twice leaves the same table as running it once.
     """
     import datetime as dt
 
@@ -217,7 +217,9 @@ def rebuild_trade_dates(spark: SparkSession, root: str, dates=None, out: str | N
         chosen = chosen.where(F.col("trade_date").isin(wanted))
     path = store.join_path(out, "trades")
     store.replace_partitions(chosen, path, ["trade_date"])
-    stored = spark.read.parquet(path).select(*TRADE_COLUMNS)
+    if dates is not None:
+        store.empty_other_partitions(chosen, path, "trade_date", wanted)
+    stored = spark.read.schema(chosen.schema).parquet(path).select(*TRADE_COLUMNS)
     if dates is not None:
         stored = stored.where(F.col("trade_date").isin(wanted))
     return stored

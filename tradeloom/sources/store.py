@@ -51,6 +51,34 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def empty_other_partitions(df: DataFrame, path: str, column: str, values: list) -> None:
+    """Leave no rows in those stored partitions of ``values`` for which ``df`` has none."""
+    spark = df.sparkSession
+    filled = {r[0] for r in df.select(column).distinct().collect()}
+    for value in set(values) - filled:
+        partition = join_path(path, f"{column}={value}")
+        if exists(spark, partition):
+            df.drop(column).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(partition)
+
+
+def replace_rows(df: DataFrame, path: str, key: list[str], partition_by: list[str]) -> None:
+    """Store the rows of ``df`` in place of stored rows with the same ``key``.
+
+    Other rows of the partitions that ``df`` touches are kept: both are put
+    together in a folder of this run before the partitions are replaced.
+    """
+    spark = df.sparkSession
+    staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(join_path(staging, "new"))
+    new = spark.read.schema(df.schema).parquet(join_path(staging, "new"))
+    stored = read_or_none(spark, path, df.schema)
+    if stored is not None:
+        beside = stored.join(new.select(*partition_by).distinct(), partition_by, "left_semi").join(new.select(*key), key, "left_anti")
+        new.unionByName(beside).write.parquet(join_path(staging, "all"))
+        new = spark.read.schema(df.schema).parquet(join_path(staging, "all"))
+    replace_partitions(new, path, partition_by)
+
+
 def append_missing(df: DataFrame, path: str, key: list[str]) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not stored at ``path``; returns them.
 
