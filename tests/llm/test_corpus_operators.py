@@ -54,6 +54,16 @@ def test_signature_tree_matches_all_pairs():
     assert ngram_join.tree_links(sets) == group
 
 
+def test_small_groups_in_a_large_templated_cluster(spark):
+    template = words(5, 160)
+    docs = {}
+    for i in range(0, 1100, 2):  # pages share 66 % of their shingles, the two of a pair 95 %
+        own = words(1000 + i, 40)
+        docs[i], docs[i + 1] = " ".join([*template, *own]), " ".join([*template, *own[:20], "changed", *own[21:]])
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_groups(frame(spark, docs)).collect()}
+    assert got == {i: i - i % 2 for i in docs}
+
+
 def test_repeated_passages(spark, texts):
     rows = passages.repeated_passages(frame(spark, texts)).collect()
     assert {(r.doc_id, r.source_doc_id) for r in rows} == {(1, 0), (2, 0), (4, 3)}

@@ -123,9 +123,15 @@ class _Node:
         return most * (num + den) >= num * (self.low + other.low)
 
 
-def tree_links(sets: list[np.ndarray], fanout: int = 8, bits: int = 2048) -> list[int]:
-    """For each set the position of its group's first member, by links of at least ``THRESHOLD``."""
+def tree_links(sets: list[np.ndarray], fanout: int = 8, bits: int = 2048, known: np.ndarray | None = None) -> list[int]:
+    """For each set the position of its group's first member, by links of at least ``THRESHOLD``.
+
+    Sets with the same value in ``known`` are in one group from the start.
+    """
     parent = list(range(len(sets)))
+    if known is not None:
+        _, firsts, which = np.unique(known, return_index=True, return_inverse=True)
+        parent = firsts[which].tolist()
 
     def root(i: int) -> int:
         while parent[i] != i:
@@ -172,7 +178,8 @@ def tree_links(sets: list[np.ndarray], fanout: int = 8, bits: int = 2048) -> lis
 
 def _links_of_block(table: pa.Table) -> pa.Table:
     texts = table["text"].combine_chunks()
-    roots = tree_links(shingle_sets(texts if isinstance(texts, pa.Array) else texts.chunk(0)))
+    known = table["found"].to_numpy() if "found" in table.column_names else None
+    roots = tree_links(shingle_sets(texts if isinstance(texts, pa.Array) else texts.chunk(0)), known=known)
     ids = table["doc_id"].to_numpy()
     return pa.table({"a": pa.array(ids, pa.int64()), "b": pa.array(ids[roots], pa.int64())})
 
@@ -221,8 +228,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 def _links_across_blocks(placed: DataFrame, links: DataFrame) -> DataFrame:
     """Links between blocks of one large cluster that its shared members don't show.
 
-    Documents outside their cluster's largest group are few; they are compared
-    with every block of the cluster, so no link is left out.
+    Documents outside their cluster's largest group are dealt into chunks. Each
+    chunk is compared with every other chunk and with every block of the
+    largest group, so no link is left out.
     """
     groups = connected_components(links.join(placed.select(F.col("doc_id").alias("a")).distinct(), "a", "left_semi"))
     rows = placed.dropDuplicates(["component", "doc_id", "text"]).join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("found")), "doc_id", "left").withColumn("found", F.coalesce("found", "doc_id"))
@@ -230,10 +238,12 @@ def _links_across_blocks(placed: DataFrame, links: DataFrame) -> DataFrame:
     rows = rows.join(main, "component").withColumn("outside", F.col("found") != F.col("main"))
     outside = rows.where("outside").groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("chunks"))
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
-    chunk = F.when(F.col("outside"), F.array(F.pmod(F.xxhash64("doc_id"), "chunks").cast("int"))).otherwise(F.sequence(F.lit(0), F.col("chunks") - 1))
-    block = F.when(F.col("outside"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("block"))
-    pairs = rows.join(outside, "component").withColumn("chunk", F.explode(chunk)).withColumn("block", F.explode(block))
-    return _block_links(pairs.select("component", "chunk", "block", "doc_id", "text"), ["component", "chunk", "block"])
+    # Chunks are numbered first, then blocks; each pair that holds a chunk is one comparison.
+    part = F.when(F.col("outside"), F.pmod(F.xxhash64("doc_id"), "chunks").cast("int")).otherwise(F.col("chunks") + F.col("block"))
+    others = F.sequence(F.lit(0), F.when(F.col("outside"), F.col("chunks") + blocks).otherwise(F.col("chunks")) - 1)
+    pairs = rows.join(outside, "component").withColumn("part", part).withColumn("other", F.explode(others)).where("part <> other")
+    pairs = pairs.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+    return _block_links(pairs.select("component", "low", "high", "doc_id", "text", "found"), ["component", "low", "high"])
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
