@@ -118,6 +118,14 @@ def test_token_counts_across_blocks(spark, texts):
     assert sorted((r.doc_no, r.start, r.n_tokens, r.closed) for r in token_counts.count_tokens(df, 9).collect()) == [(0, 0, 2, True), (1, 3, 3, True), (2, 7, 0, True), (3, 8, 1, False)]
 
 
+def test_spelled_out_separator_is_ordinary_text(spark):
+    encode = load_encoder(default_tokenizer(), special=False)
+    docs = {1: "before", 2: "a text that names <|endoftext|> and goes on", 3: "after it", 4: "<|endoftext|>"}
+    assert all(token_counts.END_OF_DOCUMENT not in encode(t) for t in docs.values())
+    rows = token_counts.count_tokens(token_counts.token_stream(frame(spark, docs).coalesce(1), default_tokenizer())).collect()
+    assert sorted((r.doc_id, r.n_tokens) for r in rows) == [(i, len(encode(t))) for i, t in docs.items()]
+
+
 def test_language_model(spark, texts):
     rows = {r.doc_id: r for r in language_model.language_scores(frame(spark, texts)).collect()}
     tokens = {i: [*(t or "").encode().lower().split(), "end"] for i, t in texts.items()}

@@ -54,9 +54,9 @@ def load_encoder(path: str, special: bool = True) -> Callable[[str], np.ndarray]
         import tiktoken
 
         letters = _byte_letters()
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
-        encoding = tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in added}
+        encoding = tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=added)
         allowed = "all" if special else set()
         return lambda text: encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
     from tokenizers import Tokenizer
