@@ -72,6 +72,15 @@ def test_repeated_passages(spark, texts):
     assert left[4].split() == words(3, 60) + words(4, 60) and left[3] == texts[3] and 2 not in left and left[6] is None
 
 
+def test_adjoining_passages_from_apart_in_the_source(spark):
+    one, two, three = words(21, 100), words(22, 100), words(23, 100)
+    near = [[*p[:50], "changed", *p[51:]] for p in (one, three)]
+    docs = {1: [*one, *two, *three], 2: [*one[:60], *three[:60]], 3: [*three[:60], *one[:60]], 4: [*near[0], *near[1]]}
+    rows = passages.repeated_passages(frame(spark, {i: " ".join(t) for i, t in docs.items()})).where("source_doc_id = 1").collect()
+    got = {i: sorted((r.start_word, r.end_word) for r in rows if r.doc_id == i) for i in (2, 3, 4)}
+    assert got == {2: [(0, 60), (60, 120)], 3: [(0, 60), (60, 120)], 4: [(0, 100), (100, 200)]}
+
+
 def test_benchmark_passages(spark, texts):
     items = spark.createDataFrame([(1, " ".join(words(2, 120)[30:70])), (2, ""), (3, None), (4, " ".join(words(9, 30)))], "item_id long, text string")
     hits = contamination.benchmark_hits(frame(spark, texts), items).collect()
