@@ -81,6 +81,19 @@ def test_adjoining_passages_from_apart_in_the_source(spark):
     assert got == {2: [(0, 60), (60, 120)], 3: [(0, 60), (60, 120)], 4: [(0, 100), (100, 200)]}
 
 
+def test_passages_made_of_frequent_lines(spark):
+    docs = {}
+    for g in range(0, 120, 10):  # two documents hold one line each, two later ones both lines
+        one, two = words(g + 5001, 30), words(g + 5002, 30)
+        for i, part in enumerate((one, two, [*one, *two], [*one, *two])):
+            docs[g + i] = " ".join([*words(g + i + 6000, 40), *part, *words(g + i + 7000, 40)])
+    rows = passages.repeated_passages(frame(spark, docs)).collect()
+    for g in range(0, 120, 10):
+        found = {w for r in rows if (r.doc_id, r.source_doc_id) == (g + 3, g + 2) for w in range(r.start_word, r.end_word)}
+        assert found == set(range(40, 100))
+    assert all(r.doc_id % 10 == 3 for r in rows)
+
+
 def test_benchmark_passages(spark, texts):
     items = spark.createDataFrame([(1, " ".join(words(2, 120)[30:70])), (2, ""), (3, None), (4, " ".join(words(9, 30)))], "item_id long, text string")
     hits = contamination.benchmark_hits(frame(spark, texts), items).collect()
