@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tradeloom.llm import contamination, language_model, ngram_join, packing, passages, quality, token_counts, toxicity, url_rules, vectors
@@ -101,6 +102,17 @@ def test_benchmark_passages(spark, texts):
     assert contamination.remove_contaminated(frame(spark, texts), items).count() == 8
 
 
+def test_benchmark_items_just_above_the_threshold():
+    items, texts = [], []
+    for i in range(600):  # 40 words with one changed: similarity 0.76
+        item = words(i + 20000, 40)
+        at = 5 + i % 30
+        items.append((i, " ".join(item)))
+        texts.append(" ".join([*words(i + 30000, 60 + i % 37), *item[:at], "changed", *item[at + 1 :], *words(i + 40000, 80)]))
+    found = {(d, item) for d, item, *_ in contamination._places(contamination._index(tuple(items)), pa.array(texts))}
+    assert found == {(i, i) for i in range(600)}
+
+
 def test_packing_is_whole_and_gapless(spark, texts):
     encode = load_encoder(default_tokenizer())
     rows = packing.pack_documents(frame(spark, texts), default_tokenizer()).collect()

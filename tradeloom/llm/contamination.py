@@ -25,7 +25,7 @@ from tradeloom.llm.words import Words, text_slices
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
-RADIUS = 16
+RADIUS = 20
 ITEMS_PER_SLICE = 20_000
 
 _PARTS = 4
