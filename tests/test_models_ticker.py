@@ -118,8 +118,8 @@ def test_running_totals_match_sequential(spark):
         assert list(mine.trade_count) == list(range(1, len(g) + 1))
         assert np.allclose(mine.total_quantity.to_numpy(dtype=float), sql_running_sum(g.quantity), equal_nan=True)
         assert np.allclose(mine.total_notional.to_numpy(dtype=float), sql_running_sum(g.dollar), equal_nan=True)
-    by_day = running_totals(df, block="day").toPandas().sort_values(["symbol", "trade_time", "trade_id", "trade_count"])
-    assert np.allclose(by_day.total_notional.to_numpy(dtype=float), got.total_notional.to_numpy(dtype=float), equal_nan=True)
+    by_parts = running_totals(df, partitions=5).toPandas().sort_values(["symbol", "trade_time", "trade_id", "trade_count"])
+    assert np.allclose(by_parts.total_notional.to_numpy(dtype=float), got.total_notional.to_numpy(dtype=float), equal_nan=True)
 
 
 def test_tick_direction_matches_sequential(spark):

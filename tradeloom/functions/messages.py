@@ -52,15 +52,22 @@ def message_struct(doc: Column, root: str = ENVELOPE_PATH) -> Column:
     """The message object as one struct of VARIANT fields, NULL when it is not an object.
 
     One case-sensitive cast reads all keys at once, which is several times
-    cheaper than one path lookup per field.
+    cheaper than one path lookup per field. Text that holds a comma and a
+    second document is a longer list, and no message.
     """
-    return F.try_variant_get(doc, root, _AS_READ).cast(_RENAMED)
+    alone = F.try_variant_get(doc, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(doc, root, _AS_READ)).cast(_RENAMED)
 
 
 def _as(node: Column, type_name: str) -> Column:
     return F.try_variant_get(node, "$", type_name)
 
 
+def _decimal_number(node: Column) -> Column:
+    """A number, or text that spells one, as a double; booleans are neither."""
+    return _as(node, "string").try_cast("double")
+
+
 def _epoch_ms(node: Column) -> Column:
     ms = _as(node, "bigint")
     return F.when(F.abs(ms) < MAX_EPOCH_MS, ms)
@@ -76,9 +83,9 @@ def message_columns(msg: Column, rounding: str = "nearest") -> dict[str, Column]
     t_node = msg["trade_ms"]
     t_ms = _epoch_ms(t_node)
     id_node = msg["trade_id"]
-    trade_time_ms = F.when(t_ms.isNotNull() & ~F.schema_of_variant(t_node).startswith("STRING"), t_ms)
-    price = _as(msg["price"], "double")
-    quantity = _as(msg["quantity"], "double")
+    trade_time_ms = F.when(t_ms.isNotNull() & ~F.schema_of_variant(t_node).rlike("^(STRING|BOOLEAN)"), t_ms)
+    price = _decimal_number(msg["price"])
+    quantity = _decimal_number(msg["quantity"])
     trade_time = from_epoch_seconds(epoch_ms_to_seconds(trade_time_ms, rounding))
     return {
         "symbol": _as(msg["symbol"], "string"),

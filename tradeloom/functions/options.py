@@ -38,27 +38,31 @@ def typed_options(text: Column) -> Column:
     return F.from_json(text, OPTIONS_SCHEMA, _READ)
 
 
-def _canonical(value: Column) -> Column:
-    """A JSON value as text, where equal numbers have one spelling."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
-    return F.when(is_number, F.try_variant_get(value, "$", "double").cast("string")).otherwise(F.to_json(value))
+# The pieces of a JSON text: strings, numbers, and what stands between them.
+_PIECES = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
+_NUMBER = r"^(-?)([0-9]+)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+
+
+def _one_spelling(number: Column) -> Column:
+    """A JSON number as sign, digits without outer zeros, and power of ten."""
+    sign, whole, fraction, power = (F.regexp_extract(number, _NUMBER, k) for k in (1, 2, 3, 4))
+    digits = F.concat(whole, fraction)
+    short = F.regexp_replace(digits, "0+$", "")
+    exponent = F.coalesce(power.try_cast("int"), F.lit(0)) - F.length(fraction) + F.length(digits) - F.length(short)
+    return F.when(short == "", "0").otherwise(F.concat(sign, F.ltrim(short, F.lit("0")), F.lit("e"), exponent.cast("string")))
 
 
 def options_key(text: Column) -> Column:
     """Content key of an options text: equal exactly when the parsed documents are.
 
-    Quoting of keys, their order and the spelling of numbers do not matter;
-    any other difference does, also in fields that training never reads.
+    Quoting and order of keys don't matter, nor does the spelling of numbers,
+    at any depth; any other difference does, also in fields that training never
+    reads. A parsed document's text has its keys in order, so only its numbers
+    are rewritten.
     """
-    fields = F.try_variant_get(options_document(text), "$", "map<string, variant>")
-
-    def field(name: Column) -> Column:
-        value = F.element_at(fields, name)
-        items = F.transform(F.try_variant_get(value, "$", "array<variant>"), _canonical)
-        shown = F.when(F.schema_of_variant(value).startswith("ARRAY"), F.concat(F.lit("["), F.array_join(items, ",", "null"), F.lit("]"))).otherwise(_canonical(value))
-        return F.concat(F.to_json(F.struct(name.alias("k"))), F.coalesce(shown, F.lit("null")))
-
-    return F.sha2(F.array_join(F.transform(F.array_sort(F.map_keys(fields)), field), ";"), 256)
+    pieces = F.regexp_extract_all(F.to_json(options_document(text)), F.lit(_PIECES), F.lit(0))
+    same = F.transform(pieces, lambda p: F.when(p.rlike("^-?[0-9]"), _one_spelling(p)).otherwise(p))
+    return F.sha2(F.array_join(same, ""), 256)
 
 
 def layers_are_integers(layers: Column) -> Column:

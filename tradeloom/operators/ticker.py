@@ -1,74 +1,26 @@
-"""Running totals and tick direction over trades, in trade order per symbol.
+"""Running totals, tick direction and feed latency, in trade or arrival order per symbol.
 
-A window over a whole symbol would put that symbol in one task, so both
-operators work in two levels. Rows are windowed within (symbol, block), where
-a block is a time bucket (an hour by default); each block then receives what
-came before it -- running totals of the earlier blocks, or the last price of
-the previous block -- from a small table with one row per symbol and block.
-The join reuses the (symbol, block) partitioning of the window, so the trades
-shuffle once.
+All three depend on a symbol's earlier rows. They use ``ordered_scan``, which
+spreads a busy symbol, and even its busiest minute, over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.timecols import truncate
+from tradeloom.functions.timecols import epoch_millis, truncate
+from tradeloom.operators.ordered_scan import ordered_scan, previous, running_sum
 
 TRADE_ORDER = ["trade_time", "trade_id", "price"]
 
 
-def _block(unit: str) -> Column:
-    return truncate(F.col("trade_time"), unit)
-
-
-def _with_block(rows: DataFrame, blocks: DataFrame, block: str) -> DataFrame:
-    """Each row with its block's values; rows without a symbol have blocks of their own."""
-    blocks = blocks.withColumnsRenamed({"symbol": "_of_symbol", block: "_of_block"})
-    same = F.col("symbol").eqNullSafe(F.col("_of_symbol")) & F.col(block).eqNullSafe(F.col("_of_block"))
-    return rows.join(blocks, same).drop("_of_symbol", "_of_block")
-
-
-def _plus(a: Column, b: Column) -> Column:
-    """a + b where NULL adds nothing, NULL when both are NULL."""
-    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0)))
-
-
-def running_totals(trades: DataFrame, block: str = "hour") -> DataFrame:
+def running_totals(trades: DataFrame, partitions: int | None = None) -> DataFrame:
     """At every trade: the symbol's running count, quantity, notional and mean notional."""
-    t = trades.select("symbol", "trade_id", "trade_time", "price", "quantity", "dollar").withColumn("_block", _block(block))
-    upto = Window.partitionBy("symbol", "_block").orderBy(*TRADE_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = t.select(
-        "*",
-        F.count(F.lit(1)).over(upto).alias("_n"),
-        F.sum("quantity").over(upto).alias("_q"),
-        F.sum("dollar").over(upto).alias("_d"),
-    )
-    per_block = t.groupBy("symbol", "_block").agg(
-        F.count(F.lit(1)).alias("_bn"), F.sum("quantity").alias("_bq"), F.sum("dollar").alias("_bd")
-    )
-    before = Window.partitionBy("symbol").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(
-        "symbol",
-        "_block",
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"),
-        F.sum("_bq").over(before).alias("_oq"),
-        F.sum("_bd").over(before).alias("_od"),
-    )
-    joined = _with_block(local, offsets, "_block")
-    count = (F.col("_on") + F.col("_n")).cast("bigint")
-    notional = _plus(F.col("_od"), F.col("_d"))
-    return joined.select(
-        "symbol",
-        "trade_id",
-        "trade_time",
-        "price",
-        count.alias("trade_count"),
-        _plus(F.col("_oq"), F.col("_q")).alias("total_quantity"),
-        notional.alias("total_notional"),
-        (notional / count).alias("mean_notional"),
-    )
+    t = trades.select("symbol", "trade_id", "trade_time", "price", "quantity", "dollar")
+    totals = {"trade_count": running_sum(F.lit(1)), "total_quantity": running_sum(F.col("quantity")), "total_notional": running_sum(F.col("dollar"))}
+    counted = ordered_scan(t, "symbol", TRADE_ORDER, totals, partitions)
+    return counted.drop("quantity", "dollar").withColumn("mean_notional", F.col("total_notional") / F.col("trade_count"))
 
 
 def tick_colour(prev_price: Column, price: Column) -> Column:
@@ -76,32 +28,21 @@ def tick_colour(prev_price: Column, price: Column) -> Column:
     return F.when(prev_price > price, F.lit("down")).otherwise(F.lit("up"))
 
 
-def tick_direction(trades: DataFrame, block: str = "hour") -> DataFrame:
+def tick_direction(trades: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each trade marked up or down against the previous trade's price rounded to 2 places."""
-    t = trades.select("symbol", "trade_id", "trade_time", "price").withColumn("_block", _block(block))
-    order = Window.partitionBy("symbol", "_block").orderBy(*TRADE_ORDER)
-    local = t.withColumn("_prev", F.lag("price").over(order))
-    last = t.groupBy("symbol", "_block").agg(F.max_by("price", F.struct(*TRADE_ORDER)).alias("_last"))
-    carried = last.select(
-        "symbol", "_block", F.lag("_last").over(Window.partitionBy("symbol").orderBy("_block")).alias("_carry")
-    )
-    prev = F.round(F.coalesce(F.col("_prev"), F.col("_carry"), F.lit(0.0)), 2)
-    return _with_block(local, carried, "_block").select(
-        "symbol", "trade_id", "trade_time", "price", prev.alias("prev_price"), tick_colour(prev, F.col("price")).alias("direction")
-    )
+    t = trades.select("symbol", "trade_id", "trade_time", "price")
+    ticks = ordered_scan(t, "symbol", TRADE_ORDER, {"_prev": previous(F.col("price"))}, partitions)
+    ticks = ticks.withColumn("prev_price", F.round(F.coalesce("_prev", F.lit(0.0)), 2)).drop("_prev")
+    return ticks.withColumn("direction", tick_colour(F.col("prev_price"), F.col("price")))
 
 
-def feed_latency_hourly(messages: DataFrame) -> DataFrame:
+def feed_latency_hourly(messages: DataFrame, partitions: int | None = None) -> DataFrame:
     """Delay from trade time to arrival of live messages, per symbol and arrival hour.
 
     ``messages`` are valid ticker messages with ``seq``, ``received_at`` and
     ``trade_time_ms``. A message is out of order when its trade time is below
-    that of the same symbol's previous message by seq; the previous message of
-    an hour's first row comes from the small per-hour table, as in
-    ``tick_direction``.
+    that of the same symbol's previous message by seq, whatever hour that arrived in.
     """
-    from tradeloom.functions.timecols import epoch_millis
-
     m = messages.select(
         "symbol",
         "seq",
@@ -109,17 +50,13 @@ def feed_latency_hourly(messages: DataFrame) -> DataFrame:
         truncate(F.col("received_at"), "hour").alias("hour"),
         (epoch_millis(F.col("received_at")) - F.col("trade_time_ms")).alias("latency_ms"),
     )
-    local = m.withColumn("_prev", F.lag("trade_time_ms").over(Window.partitionBy("symbol", "hour").orderBy("seq")))
-    last = m.groupBy("symbol", "hour").agg(F.max_by("trade_time_ms", "seq").alias("_last"))
-    carried = last.select("symbol", "hour", F.lag("_last").over(Window.partitionBy("symbol").orderBy("hour")).alias("_carry"))
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     return (
-        _with_block(local, carried, "hour")
+        ordered_scan(m, "symbol", ["seq"], {"_prev": previous(F.col("trade_time_ms"))}, partitions)
         .groupBy("symbol", "hour")
         .agg(
             F.count(F.lit(1)).alias("messages"),
             F.max("latency_ms").alias("max_latency_ms"),
             F.avg("latency_ms").alias("mean_latency_ms"),
-            F.count(F.when(F.col("trade_time_ms") < prev, True)).alias("out_of_order"),
+            F.count(F.when(F.col("trade_time_ms") < F.col("_prev"), True)).alias("out_of_order"),
         )
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.messages import (
@@ -42,23 +42,29 @@ FIELD_ORDER = [c for c in TRADE_COLUMNS if c not in ("file_name", "line_no", "en
 LINEAGE = ("file_name", "line_no", "envelope_no", "landed_at")
 
 
+def _messages(rows: DataFrame, text: str, path: str, keep: tuple[str, ...]) -> DataFrame:
+    """Each row's message as column ``_msg``; the text is parsed in a projection of its own, so only once."""
+    return rows.select(*keep, parse_document(F.col(text)).alias("_doc")).select(*keep, message_struct(F.col("_doc"), path).alias("_msg"))
+
+
 def typed_rows(parsed: DataFrame, keep: tuple[str, ...], rounding: str = "nearest") -> DataFrame:
     """Typed trade rows of parsed messages (column ``_msg``), invalid ones left out.
 
     The typed fields are computed in one projection, where Spark shares the
-    common sub-expressions, and invalid rows are dropped by exploding a
-    one-element array that is NULL for them. A plain filter would be pushed
-    below the projection and parse every message a second time.
+    common sub-expressions. See ``computed_once`` for the filter.
     """
     fields = message_columns(F.col("_msg"), rounding)
-    row = F.struct(*[fields[name].alias(name) for name in FIELD_ORDER])
-    one = F.when(is_valid_trade(fields), F.array(row))
-    return (
-        parsed.select(*keep, one.alias("_rows"))
-        .select(*keep, F.explode_outer("_rows").alias("_t"))
-        .where(F.col("_t").isNotNull())
-        .select(*keep, "_t.*")
-    )
+    typed = parsed.select(*keep, *[fields[name].alias(name) for name in FIELD_ORDER])
+    return computed_once(typed, is_valid_trade({name: F.col(name) for name in FIELD_ORDER})).select(*keep, *FIELD_ORDER)
+
+
+def computed_once(rows: DataFrame, condition: Column) -> DataFrame:
+    """The rows for which ``condition`` holds, without computing their columns twice.
+
+    A plain filter would be pushed below the projection that parses messages,
+    and parse each a second time. It can't pass the explosion of a one-element array.
+    """
+    return rows.withColumn("_holds", F.explode_outer(F.when(condition, F.array(F.lit(1))))).where("_holds = 1").drop("_holds")
 
 
 def parse_trades(records: DataFrame, rounding: str = "nearest") -> DataFrame:
@@ -69,8 +75,7 @@ def parse_trades(records: DataFrame, rounding: str = "nearest") -> DataFrame:
     occurrence is its own row: re-sent copies are not removed.
     """
     envelopes = split_landed_records(records)
-    parsed = envelopes.select(*LINEAGE, message_struct(parse_document(F.col("raw")), ENVELOPE_PATH).alias("_msg"))
-    return typed_rows(parsed, LINEAGE, rounding)
+    return typed_rows(_messages(envelopes, "raw", ENVELOPE_PATH, LINEAGE), LINEAGE, rounding)
 
 
 def quarantine_bad_records(records: DataFrame, rounding: str = "nearest") -> DataFrame:
@@ -88,17 +93,12 @@ def quarantine_bad_records(records: DataFrame, rounding: str = "nearest") -> Dat
         F.lit(None).cast("string").alias("raw"),
     )
     envelopes = split_landed_records(records)
-    parsed = envelopes.withColumn("_msg", message_struct(parse_document(F.col("raw")), ENVELOPE_PATH))
+    parsed = _messages(envelopes, "raw", ENVELOPE_PATH, (*LINEAGE, "raw"))
     fields = message_columns(F.col("_msg"), rounding)
-    rejected = (
-        parsed.withColumn("reason", rejection_reason(F.col("_msg"), fields))
-        .where(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "envelope_no", "landed_at", "reason", "raw")
-    )
-    return empty.unionByName(rejected)
+    judged = parsed.select(*LINEAGE, rejection_reason(F.col("_msg"), fields).alias("reason"), "raw")
+    return empty.unionByName(computed_once(judged, F.col("reason").isNotNull()))
 
 
 def parse_messages(feed: DataFrame, message_col: str = "message", keep: tuple[str, ...] = ("seq", "received_at")) -> DataFrame:
     """Typed trades from bare ticker messages (no envelope, no splitting); batch or stream."""
-    parsed = feed.select(*keep, message_struct(parse_document(F.col(message_col)), BARE_PATH).alias("_msg"))
-    return typed_rows(parsed, keep)
+    return typed_rows(_messages(feed, message_col, BARE_PATH, keep), keep)

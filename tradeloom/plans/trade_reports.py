@@ -182,9 +182,10 @@ def store_typed_trades(spark: SparkSession, root: str, out: str | None = None) -
 
     out = out or fresh_dir(spark, "typed_trades")
     trades_path = store.join_path(out, "trades")
-    store.replace_partitions(trades(spark, root), trades_path, ["trade_date"])
+    typed = trades(spark, root)
+    store.replace_partitions(typed, trades_path, ["trade_date"])
     store.replace_table(bad_records(spark, root), store.join_path(out, "quarantine"))
-    return spark.read.parquet(trades_path).select(*TRADE_COLUMNS)
+    return store.read_stored(spark, trades_path, typed.schema).select(*TRADE_COLUMNS)
 
 
 def store_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

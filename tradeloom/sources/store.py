@@ -16,6 +16,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeloom.session import fresh_dir
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table is stored at ``path``."""
@@ -32,6 +34,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path``; none where it doesn't exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     if not exists(spark, path):
         return None
@@ -39,6 +48,19 @@ def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
     return reader.parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, also when it has no rows or was never written."""
+    found = read_or_none(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new folder under the checkpoint folder and reads it back."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions that ``df`` holds rows for."""
     # Unlike repartition, the hint splits a large partition over several tasks.
@@ -87,13 +109,13 @@ def append_missing(df: DataFrame, path: str, key: list[str]) -> DataFrame:
     write, so a later read of the table does not change them.
     """
     spark = df.sparkSession
-    stored = read_or_none(spark, path)
+    stored = read_or_none(spark, path, df.schema)
     new = df if stored is None else df.join(stored.select(*key).distinct(), key, "left_anti")
     staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
     new.write.parquet(staging)
-    fresh = spark.read.parquet(staging)
+    fresh = spark.read.schema(df.schema).parquet(staging)
     fresh.write.mode("append").parquet(path)
-    return spark.read.parquet(staging)
+    return fresh
 
 
 def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

@@ -61,7 +61,7 @@ def totals_state(feed: DataFrame) -> DataFrame:
 
 
 def stream_running_totals(feed: DataFrame, table: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    return write_changelog(totals_state(feed), table, checkpoint, trigger)
+    return write_changelog(totals_state(feed), table, checkpoint, ["symbol"], trigger)
 
 
 def _sorted_rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -135,4 +135,4 @@ def shown_state(feed: DataFrame) -> DataFrame:
 
 
 def stream_totals_as_displayed(feed: DataFrame, table: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    return write_changelog(shown_state(feed), table, checkpoint, trigger)
+    return write_changelog(shown_state(feed), table, checkpoint, ["symbol"], trigger)

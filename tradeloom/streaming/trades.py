@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradeloom.functions.timecols import as_timestamp, truncate
 from tradeloom.operators.candles import candle_aggregates
+from tradeloom.operators.publication import candle_versions, publication_states
 from tradeloom.operators.reports import DEFAULT_AS_OF
 from tradeloom.operators.trades import parse_trades
+from tradeloom.sources import store
 from tradeloom.sources.landing import split_landed_records
-from tradeloom.streaming.io import DEFAULT_TRIGGER, write_changelog, write_files
+from tradeloom.streaming.io import DEFAULT_TRIGGER, start, write_changelog, write_files
 
 RAW_COLUMNS = ["file_name", "line_no", "envelope_no", "landed_at", "ingest_date", "raw"]
 
@@ -51,7 +53,31 @@ def minute_state(records: DataFrame) -> DataFrame:
 
 def stream_minute_candles(records: DataFrame, table: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
     """Keep minute candles (and volume) current as records land; no trade is dropped."""
-    return write_changelog(minute_state(records), table, checkpoint, trigger)
+    return write_changelog(minute_state(records), table, checkpoint, ["symbol", "time"], trigger)
+
+
+def publish_candles(records: DataFrame, table: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Publish each minute candle when its trades should have landed, and each later correction as a new version.
+
+    Every batch leaves the states of its trades in ``table.states``, and the
+    versions of the days it touches are merged from all states of those days.
+    A repeated batch replaces what it left, so the result doesn't depend on
+    restarts, on batch boundaries or on the order in which records are read.
+    """
+    states_path = f"{table.rstrip('/')}.states"
+
+    def write_batch(trades: DataFrame, batch_id: int) -> None:
+        spark = trades.sparkSession
+        states = publication_states(trades).select("*", F.to_date("time").alias("trade_date"), F.lit(batch_id).cast("long").alias("batch_id"))
+        store.replace_partitions(states, states_path, ["trade_date", "batch_id"])
+        stored = store.read_stored(spark, states_path, states.schema)
+        days = [r.trade_date for r in stored.where(F.col("batch_id") == batch_id).select("trade_date").distinct().collect()]
+        if days:
+            versions = candle_versions(stored.where(F.col("trade_date").isin(days))).withColumn("trade_date", F.to_date("time"))
+            store.replace_partitions(versions, table, ["trade_date"])
+
+    writer = parse_trades(records).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return start(writer, trigger)
 
 
 def stats_state(records: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -68,7 +94,7 @@ def stats_state(records: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def stream_stats_24h(records: DataFrame, table: str, checkpoint: str, as_of=DEFAULT_AS_OF, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    return write_changelog(stats_state(records, as_of), table, checkpoint, trigger)
+    return write_changelog(stats_state(records, as_of), table, checkpoint, ["symbol"], trigger)
 
 
 def watermarked_minute_candles(records: DataFrame, delay: str = "7 minutes") -> DataFrame:
