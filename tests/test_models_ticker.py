@@ -85,6 +85,23 @@ def test_training_sets_and_models(spark):
     assert np.allclose([[s.open, s.high, s.low, s.close] for s in steps], want)
 
 
+def test_stacked_models_equal_those_trained_alone(spark):
+    rng = np.random.default_rng(7)
+    rows = [(s, T0 + dt.timedelta(minutes=i), *(100 + rng.normal(size=4)).tolist()) for s in ("A", "B") for i in range(33)]
+    candles = spark.createDataFrame(rows, "symbol string, time timestamp_ntz, open double, high double, low double, close double")
+    ops = '{"learningRate":%s,"errorThresh":%s,"iterations":%d,"logPeriod":%d,"hiddenLayers":%s,"norm":%d}'
+    settings = [(0.01, 0.0, 30, 10, [4, 3], 100), (0.02, 0.05, 40, 7, [4, 3], 50), (0.01, 9.0, 30, 1, [4, 3], 100), (0.005, 0.0, 12, 5, [5], 100)]
+    jobs = spark.createDataFrame([(k, T0, ops % s, True) for k, s in enumerate(settings)], SCHEMAS["train_ops"])
+    alone = {(r.job_id, r.symbol): r for r in M.train_models(M.training_sets(candles, jobs), jobs).collect()}
+    stacked = {(r.job_id, r.symbol): r for r in M.train_on_histories(candles, jobs).collect()}
+    assert len(stacked) == 8 and stacked.keys() == alone.keys()
+    for key, one in alone.items():
+        other = stacked[key]
+        assert (other.log_lines, other.iterations_run, other.ops) == (one.log_lines, one.iterations_run, one.ops)
+        for a, b in zip(lstm._flat(lstm.from_json(one.model)[0]), lstm._flat(lstm.from_json(other.model)[0])):
+            assert np.allclose(a, b, rtol=1e-9, atol=1e-12)
+
+
 def trades_frame(spark):
     # Made-up trades over three hours and two symbols, with a repeated row and ties.
     rows = []

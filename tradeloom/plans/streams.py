@@ -57,7 +57,7 @@ def publish_candles(spark: SparkSession, root: str, out: str | None = None, trig
     """Every published version of every minute candle."""
     table, checkpoint = paths(out or fresh_dir(spark, "published_candles"))
     run_until_caught_up(TS.publish_candles(_records(spark, root), table, checkpoint, trigger))
-    return read_stored(spark, table, VERSIONS)
+    return read_stored(spark, table, VERSIONS).drop("trade_date")
 
 
 def stream_minute_candles(spark: SparkSession, root: str, out: str | None = None, trigger: str | None = None) -> DataFrame:
