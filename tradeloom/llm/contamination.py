@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.llm.tables import read
-from tradeloom.llm.words import Words, text_slices
+from tradeloom.llm.words import Words, mix, text_slices
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 RADIUS = 20
-ITEMS_PER_SLICE = 20_000
+ITEMS_PER_SLICE = 4_000
 
 _PARTS = 4
 _CHUNK = 1 << 14
@@ -51,6 +51,20 @@ def _simhash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return np.packbits(ones > ((ends - starts) // 2).astype(np.uint16)[:, None], axis=1).view(np.uint64).ravel()
 
 
+def _of_item(shingles: np.ndarray, item) -> np.ndarray:
+    """Hashes of shingles that differ from item to item."""
+    return mix(shingles + np.asarray(item, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _apart(matches: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+    """The best of all matches ``(start, end, similarity)`` that overlap, the first of equally good ones."""
+    kept: list[tuple[int, int, float]] = []
+    for start, end, similarity in sorted(matches, key=lambda m: (-m[2], m[0])):
+        if all(end <= a or start >= b for a, b, _ in kept):
+            kept.append((start, end, similarity))
+    return kept
+
+
 class _Items:
     """Benchmark items of similar length, and the index of their fingerprints."""
 
@@ -59,6 +73,7 @@ class _Items:
         self.counts = [np.unique(s, return_counts=True) for s in sets]
         self.width = int(np.median([len(s) for s in sets]))
         self.shortest = min(len(s) for s in sets)
+        self.members = np.unique(np.concatenate([_of_item(known, i) for i, (known, _) in enumerate(self.counts)]))
         self.prints = np.array([_simhash(_running_bits(s), np.array([0]), np.array([len(s)]))[0] for s in sets], dtype=np.uint64)
         values = np.arange(1 << 16, dtype=np.uint16)
         parts = self.prints.view(np.uint16).reshape(-1, _PARTS)
@@ -81,6 +96,16 @@ class _Items:
             items.append(np.full(len(rows), i))
         return np.concatenate(windows), np.concatenate(items)
 
+    def sharing(self, values: np.ndarray, starts: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Which windows share a quarter of their shingles with the item found near them.
+
+        A window that overlaps a match shares far more, other text next to nothing.
+        """
+        window = values[np.minimum(starts[:, None] + np.arange(self.width), len(values) - 1)]
+        sought = _of_item(window, items[:, None])
+        same = self.members[np.minimum(np.searchsorted(self.members, sought), len(self.members) - 1)] == sought
+        return 4 * same.sum(axis=1) >= self.shortest
+
     def aligned(self, i: int, values: np.ndarray, at: int) -> tuple[int, int, float] | None:
         """The best match of item ``i`` around position ``at``: start, end, similarity."""
         item, (known, weights) = self.sets[i], self.counts[i]
@@ -134,7 +159,7 @@ def _starts(first: np.ndarray, width: int, shortest: int, step: int) -> tuple[np
 def _places(groups: list[_Items], texts: pa.Array) -> list[tuple[int, int, int, int, float]]:
     """``(text, item id, start word, end word, similarity)`` of every item found in ``texts``."""
     values, first = Words(texts).shingles(SHINGLE_WORDS)
-    found: dict[tuple[int, int, int], tuple[int, float]] = {}
+    found: dict[tuple[int, int], set[tuple[int, int, float]]] = {}
     spans = [(g, *_starts(first, g.width, g.shortest, max(1, g.width // 8))) for g in groups]
     widest = max((g.width for g in groups), default=0)
     for at in range(0, len(values), _CHUNK):
@@ -143,13 +168,15 @@ def _places(groups: list[_Items], texts: pa.Array) -> list[tuple[int, int, int,
             own = (starts >= at) & (starts < at + _CHUNK)
             low = starts[own]
             windows, which = group.near(_simhash(sums, low - at, ends[own] - at))
+            shared = group.sharing(values, low[windows], which)
+            windows, which = windows[shared], which[shared]
             docs = np.searchsorted(first, low[windows], side="right") - 1
             for start, i, d in zip(low[windows].tolist(), which.tolist(), docs.tolist()):
                 a, b = int(first[d]), int(first[d + 1])
                 match = group.aligned(i, values[a:b], start - a)
                 if match and match[2] >= THRESHOLD:
-                    found[d, group.ids[i], match[0]] = match[1:]
-    return [(d, item, a, b + SHINGLE_WORDS - 1, x) for (d, item, a), (b, x) in found.items()]
+                    found.setdefault((d, group.ids[i]), set()).add(match)
+    return [(d, item, a, b + SHINGLE_WORDS - 1, x) for (d, item), matches in found.items() for a, b, x in _apart(list(matches))]
 
 
 def _hits(items: tuple[tuple[int, str], ...]):
@@ -189,7 +216,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where ``docs(doc_id, text)`` hold items of ``benchmark(item_id, text)``.
 
     Returns ``(doc_id, item_id, start_word, end_word, similarity)``, one row
-    for each place. Items and documents without words match nothing. Items of
+    for each place: of matches that overlap, the best. Items and documents without words match nothing. Items of
     fewer than five words count as one shingle and match a document of just
     those words. Repeated rows give repeated hits; a null id stays null. Other
     columns are ignored.
