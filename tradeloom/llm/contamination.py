@@ -3,8 +3,8 @@
 Every text is read through sliding windows about as wide as the items, and
 each window gets a 64-bit SimHash of its word shingles. A multi-index over the
 items' fingerprints finds all within ``RADIUS`` bits: cut into four parts, two
-such fingerprints differ in some part by at most a quarter of the radius. A
-candidate is then aligned with its item and kept if their weighted shingle
+such fingerprints differ in the last part by at most a quarter of the radius,
+or in another by less. A candidate is then aligned with its item and kept if their weighted shingle
 similarity reaches ``THRESHOLD``; a shingle's weight is how often it occurs.
 
 The items are read in slices of bounded size, so a benchmark of any length
@@ -29,6 +29,8 @@ RADIUS = 20
 ITEMS_PER_SLICE = 4_000
 
 _PARTS = 4
+# If all parts differed by more than this, the whole would differ by more than the radius.
+_PART_RADIUS = [RADIUS // _PARTS - 1] * (_PARTS - 1) + [RADIUS // _PARTS]
 _CHUNK = 1 << 14
 _LONGEST = 1 << 15
 _HITS = "doc_id long, item_id long, start_word int, end_word int, similarity double"
@@ -80,7 +82,7 @@ class _Items:
         self.index = np.zeros((_PARTS, 1 << 16), dtype=np.uint64)
         for i, row in enumerate(parts):
             for p in range(_PARTS):
-                self.index[p, np.bitwise_count(values ^ row[p]) <= RADIUS // _PARTS] |= np.uint64(1 << i)
+                self.index[p, np.bitwise_count(values ^ row[p]) <= _PART_RADIUS[p]] |= np.uint64(1 << i)
 
     def near(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (window, item) positions whose fingerprints differ in at most ``RADIUS`` bits."""
@@ -88,13 +90,11 @@ class _Items:
         maybe = self.index[0, parts[:, 0]]
         for p in range(1, _PARTS):
             maybe |= self.index[p, parts[:, p]]
-        windows, items = [], []
-        for i, own in enumerate(self.prints):
-            rows = np.flatnonzero((maybe & np.uint64(1 << i)) != 0)
-            rows = rows[np.bitwise_count(prints[rows] ^ own) <= RADIUS]
-            windows.append(rows)
-            items.append(np.full(len(rows), i))
-        return np.concatenate(windows), np.concatenate(items)
+        used = maybe.view(np.uint8).reshape(-1, 8)[:, : (len(self.prints) + 7) // 8]
+        bits = np.unpackbits(np.ascontiguousarray(used), bitorder="little").view(bool)
+        windows, items = np.divmod(np.flatnonzero(bits).astype(np.uint32), np.uint32(8 * used.shape[1]))
+        near = np.bitwise_count(prints[windows] ^ self.prints[items]) <= RADIUS
+        return windows[near], items[near]
 
     def sharing(self, values: np.ndarray, starts: np.ndarray, items: np.ndarray) -> np.ndarray:
         """Which windows share a quarter of their shingles with the item found near them.
