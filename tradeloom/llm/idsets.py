@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,17 +24,17 @@ def _positions(h: Column) -> Column:
 def may_contain(ids: DataFrame, column: str) -> Callable[[Column], Column]:
     """A condition that holds for every id of ``ids`` and for few others; null ids never pass."""
     positions = ids.select(F.explode(_positions(F.xxhash64(F.col(column).cast("long")))).alias("p"))
-    words = positions.groupBy(F.shiftright("p", 6).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(p & 63 as int))")).alias("bits")).toPandas()
+    words = positions.groupBy(F.shiftright("p", 6).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(p & 63 as int))")).alias("bits")).toArrow()
     table = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
-    table[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
 
-    @F.pandas_udf("boolean")
-    def passes(hashes: pd.Series) -> pd.Series:
-        h = hashes.to_numpy(dtype=np.int64).view(np.uint64)
+    @F.arrow_udf("boolean")  # workers that load pandas need far more memory
+    def passes(hashes: pa.Array) -> pa.Array:
+        h = hashes.to_numpy(zero_copy_only=False).view(np.uint64)
         found = np.ones(len(h), dtype=bool)
         for p in (h & np.uint64(FILTER_BITS - 1), (h >> np.uint64(32)) & np.uint64(FILTER_BITS - 1)):
             found &= (table[(p >> np.uint64(6)).astype(np.int64)] >> (p & np.uint64(63))) & np.uint64(1) == 1
-        return pd.Series(found)
+        return pa.array(found)
 
     return lambda key: key.isNotNull() & passes(F.xxhash64(key.cast("long")))
 
