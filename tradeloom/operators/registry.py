@@ -60,23 +60,23 @@ def model_for_job(models: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def job_board(models: DataFrame, jobs: DataFrame, n: int = 52) -> DataFrame:
+def job_board(models: DataFrame, jobs: DataFrame, n: int | None = 52) -> DataFrame:
     """Model cards: jobs with the highest ids, each with its models or one row without.
 
     Every job yields at least one row, so the first ``n`` rows come from the
     ``n`` highest job ids; only those jobs (a table of at most ``n`` rows) are
-    joined to the models.
+    joined to the models. Without ``n``, all jobs are returned, in no order.
     """
-    top = job_keys(jobs).orderBy(F.col("job_id").desc()).limit(n)
+    top = job_keys(jobs)
+    if n is not None:
+        top = top.orderBy(F.col("job_id").desc()).limit(n)
     cards = keyed_models(models).where(F.col("ops_key").isNotNull()).select(
         "ops_key", "model_id", "symbol", F.col("date").alias("model_date"), "log_lines"
     )
     joined = top.join(cards, "ops_key", "left")
-    return (
-        joined.orderBy(F.col("job_id").desc(), F.col("model_date").desc_nulls_last(), F.col("model_id").desc_nulls_last())
-        .limit(n)
-        .select("job_id", "train", "display_name", "model_id", "symbol", "model_date", "log_lines")
-    )
+    if n is not None:
+        joined = joined.orderBy(F.col("job_id").desc(), F.col("model_date").desc_nulls_last(), F.col("model_id").desc_nulls_last()).limit(n)
+    return joined.select("job_id", "train", "display_name", "model_id", "symbol", "model_date", "log_lines")
 
 
 def forecast_lineage(guesses: DataFrame, models: DataFrame, jobs: DataFrame) -> DataFrame:

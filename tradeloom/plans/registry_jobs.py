@@ -158,7 +158,7 @@ def _minute_candles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_actuals(spark: SparkSession, root: str) -> DataFrame:
-    return FC.forecast_actuals(forecast_span(spark, root), _minute_candles(spark, root))
+    return FC.forecast_actuals(forecast_span(spark, root), store.written_once(_minute_candles(spark, root), "minute-candles"))
 
 
 def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:

@@ -12,23 +12,35 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.operators import candles as C
 from tradeloom.operators import reports as R
 from tradeloom.operators.trades import parse_trades, quarantine_bad_records
+from tradeloom.sources import store
 from tradeloom.sources.landing import split_landed_records
 from tradeloom.sources.tables import read_table
 
 AS_OF = R.DEFAULT_AS_OF
 
 
-def trades(spark: SparkSession, root: str, rounding: str = "nearest") -> DataFrame:
-    """Typed trades of every landed record under ``root``."""
+def parsed_trades(spark: SparkSession, root: str, rounding: str = "nearest") -> DataFrame:
+    """Typed trades of every landed record under ``root``, parsed anew."""
     return parse_trades(read_table(spark, root, "trade_records"), rounding)
 
 
+def trades(spark: SparkSession, root: str) -> DataFrame:
+    """Typed trades under ``root``: those stored in ``root/trades``, by trade date, or parsed ones where none are.
+
+    ``store_typed_trades`` and ``loading.load_landed_files`` store them there
+    with ``out=root``. Stored trades are as recent as the last such run.
+    """
+    parsed = parsed_trades(spark, root)
+    stored = store.read_or_none(spark, store.join_path(root, "trades"), parsed.schema)
+    return parsed if stored is None else stored.select(*parsed.columns)
+
+
 def split_records(spark: SparkSession, root: str) -> DataFrame:
     return split_landed_records(read_table(spark, root, "trade_records"))
 
 
 def typed_trades(spark: SparkSession, root: str) -> DataFrame:
-    return trades(spark, root)
+    return parsed_trades(spark, root)
 
 
 def bad_records(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +56,7 @@ def minute_candles_as_written(spark: SparkSession, root: str) -> DataFrame:
 
 
 def minute_candles_floor(spark: SparkSession, root: str) -> DataFrame:
-    return C.candles(trades(spark, root, rounding="floor"), "minute")
+    return C.candles(parsed_trades(spark, root, rounding="floor"), "minute")
 
 
 def hourly_candles(spark: SparkSession, root: str) -> DataFrame:
@@ -178,11 +190,10 @@ def store_typed_trades(spark: SparkSession, root: str, out: str | None = None) -
     """
     from tradeloom.operators.trades import TRADE_COLUMNS
     from tradeloom.session import fresh_dir
-    from tradeloom.sources import store
 
     out = out or fresh_dir(spark, "typed_trades")
     trades_path = store.join_path(out, "trades")
-    typed = trades(spark, root)
+    typed = parsed_trades(spark, root)
     store.replace_partitions(typed, trades_path, ["trade_date"])
     store.replace_table(bad_records(spark, root), store.join_path(out, "quarantine"))
     return store.read_stored(spark, trades_path, typed.schema).select(*TRADE_COLUMNS)
@@ -191,7 +202,6 @@ def store_typed_trades(spark: SparkSession, root: str, out: str | None = None) -
 def store_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the records that yield no trade to ``out/quarantine`` and return them."""
     from tradeloom.session import fresh_dir
-    from tradeloom.sources import store
 
     out = out or fresh_dir(spark, "quarantine")
     return store.replace_table(bad_records(spark, root), store.join_path(out, "quarantine"))
@@ -209,10 +219,9 @@ def rebuild_trade_dates(spark: SparkSession, root: str, dates=None, out: str | N
 
     from tradeloom.operators.trades import TRADE_COLUMNS
     from tradeloom.session import fresh_dir
-    from tradeloom.sources import store
 
     out = out or fresh_dir(spark, "typed_trades")
-    chosen = trades(spark, root)
+    chosen = parsed_trades(spark, root)
     if dates is not None:
         wanted = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates]
         chosen = chosen.where(F.col("trade_date").isin(wanted))
@@ -241,7 +250,6 @@ def reconcile_trades(spark: SparkSession, root: str, out: str | None = None) ->
     """
     from tradeloom.operators.trades import parse_messages
     from tradeloom.session import fresh_dir
-    from tradeloom.sources import store
 
     out = out or fresh_dir(spark, "reconciled")
     one_each = R.reconcile_trades(trades(spark, root), parse_messages(read_table(spark, root, "ticker_feed")))
@@ -263,10 +271,9 @@ def refresh_dashboard(spark: SparkSession, root: str, out: str | None = None, as
     from pyspark.sql import functions as F
 
     from tradeloom.session import fresh_dir
-    from tradeloom.sources import store
 
     out = out or fresh_dir(spark, "dashboard")
-    typed = store.replace_table(trades(spark, root), store.join_path(out, "trades"), ("trade_date",))
+    typed = store.replace_table(parsed_trades(spark, root), store.join_path(out, "trades"), ("trade_date",))
     rows = spark.createDataFrame([], DASHBOARD_SCHEMA)
     for name, report in R.dashboard_reports(typed, as_of).items():
         saved = store.replace_table(report, store.join_path(out, name))
