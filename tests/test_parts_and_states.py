@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from tradeloom.functions.options import options_key
 from tradeloom.operators.candle_states import candle_states, merge_states, state_candles
 from tradeloom.operators.candles import candles
+from tradeloom.operators.forecasts import forecast_actuals, forecast_candles, forecast_span
 from tradeloom.operators.ordered_scan import ordered_scan, previous, running_sum
+from tradeloom.operators.registry import job_board
 from tradeloom.operators.ticker import feed_latency_hourly
 from tradeloom.operators.trades import parse_trades, quarantine_bad_records
-from tradeloom.plans import streams
+from tradeloom.plans import sql_scripts, streams, trade_reports
+from tradeloom.plans.model_pages import model_pages
 from tradeloom.sources.raw_table import read_raw
 from tradeloom.sources.tables import SCHEMAS
 from tradeloom.streaming import trades as TS
@@ -168,3 +171,55 @@ def test_equal_options_share_a_key(spark):
     rows = [(group, text) for group, texts in enumerate(same) for text in texts]
     keys = spark.createDataFrame(rows, "g int, t string").select("g", options_key(F.col("t")).alias("k")).distinct().collect()
     assert len(keys) == len({r.k for r in keys}) == len(same)
+
+
+def test_actual_candles_of_a_span_with_a_stray_time(spark):
+    minutes = [("A", START + dt.timedelta(minutes=m), 1.0, 1.0, 1.0, float(m)) for m in range(0, 400, 7)]
+    actual = spark.createDataFrame(minutes, "symbol string, time timestamp_ntz, open double, high double, low double, close double")
+    spans = [(1, "A", START + dt.timedelta(minutes=50), START + dt.timedelta(minutes=130)), (2, "A", dt.datetime(1970, 1, 1), dt.datetime(9999, 1, 1)), (3, "B", START, START), (4, "A", None, None), (5, "A", dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2))]
+    df = spark.createDataFrame(spans, "guess_id long, symbol string, first_time timestamp_ntz, last_time timestamp_ntz")
+    want = sorted((g, t) for g, s, a, b in spans if a for symbol, t, *_ in minutes if s == symbol and a <= t <= b)
+    assert sorted((r.guess_id, r.time) for r in forecast_actuals(df, actual).collect()) == want
+
+
+def test_reports_read_stored_trades(spark, scratch_dir):
+    days = [(0, 1, 0, 10), (0, 2, 86_400_000 * 9, 20), (0, 3, 86_400_000 * 9 + 5000, 30)]
+    landed(spark, days).write.parquet(os.path.join(scratch_dir, "trade_records.parquet"))
+    before = trade_reports.stats_24h(spark, scratch_dir).collect()
+    trade_reports.store_typed_trades(spark, scratch_dir, out=scratch_dir)
+    stored = trade_reports.stats_24h(spark, scratch_dir)
+    assert stored.collect() == before and before[0].trades == 2
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(trade_date" in plan and "parse_json" not in plan
+
+
+def test_model_pages(spark):
+    """A job with a forecast model, one with a model without forecasts, and one without a model."""
+    ops = '{"identifier": "%s__1", "norm": %d}'
+    jobs = spark.createDataFrame([(k, START, ops % ("job", k), True) for k in (1, 2, 3)], SCHEMAS["train_ops"])
+    log = [f"iterations: {10 * k}, training error: 0.{k}" for k in range(1, 3)] + ["broken"]
+    models = spark.createDataFrame([(11, START, "A", "{}", "<svg/>", log, ops % ("job", 1)), (12, START, "A", "{}", None, None, ops % ("job", 2))], SCHEMAS["models"])
+    output = [{"open": 1.0, "high": 2.0, "low": 0.5, "close": None, "t": T0 + 60_000 * k} for k in range(2)]
+    guesses = spark.createDataFrame([(21, 11, "A", START, output), (22, 11, "A", START, None)], SCHEMAS["guesses"])
+    actual = spark.createDataFrame([("A", START, 1.0, 1.0, 1.0, 7.0)], "symbol string, time timestamp_ntz, open double, high double, low double, close double")
+    steps = forecast_candles(guesses, models)
+    pages = model_pages(job_board(models, jobs, None), models, guesses, steps, forecast_actuals(forecast_span(steps), actual)).collect()
+    got = {(r.job_id, r.model_id, r.guess_id): (r.title, r.svg, r.losses, [(s.time, s.close) for s in r.forecast], [s.close for s in r.actual]) for r in pages}
+    minute = dt.timedelta(minutes=1)
+    assert got == {
+        (1, 11, 21): ("job", "<svg/>", [0.1, 0.2, None], [(START, None), (START + minute, None)], [7.0]),
+        (1, 11, 22): ("job", "<svg/>", [0.1, 0.2, None], [], []),
+        (2, 12, None): ("job", None, [], [], []),
+        (3, None, None): ("job", None, [], [], []),
+    }
+
+
+def test_sql_script(spark, scratch_dir):
+    landed(spark, [(0, 1, 0, 10), (0, 2, 1000, 20)]).write.parquet(os.path.join(scratch_dir, "trade_records.parquet"))
+    for name in ("train_ops", "models", "guesses"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    statements = ("SELECT trade_id, symbol, null FROM TRADES", "SELECT broken", "SELECT open, close AS open FROM btc_candle_minutes", "SELECT 1 / (trade_id - 1) FROM trades", "SELECT id FROM trainOps")
+    rows = sql_scripts.run_sql_script(spark, scratch_dir, statements).collect()
+    assert sorted((r.statement, r.ok, str(r.fields)) for r in rows) == sorted([
+        (1, True, "['1', 'A', None]"), (1, True, "['2', 'A', None]"), (2, False, "None"), (3, True, "['10.0', '20.0']"), (4, False, "None"),
+    ])

@@ -108,7 +108,7 @@ def ticker_running_totals(spark: SparkSession, root: str, out: str | None = None
 def ticker_tick_direction(spark: SparkSession, root: str, out: str | None = None, trigger: str | None = None) -> DataFrame:
     table, checkpoint = paths(out or fresh_dir(spark, "ticker_ticks"))
     run_until_caught_up(TK.stream_tick_direction(_feed(spark, root), table, checkpoint, trigger))
-    return read_stored(spark, table, TK.tick_state(_feed(spark, root)).schema)
+    return read_stored(spark, table, TK.TICK_SCHEMA).drop("batch_id")
 
 
 def ticker_totals_as_displayed(spark: SparkSession, root: str, out: str | None = None, trigger: str | None = None) -> DataFrame:

@@ -1,10 +1,11 @@
 """The live ticker over the stream of bare feed messages.
 
 Arrival order is ``seq``. Running totals are a built-in streaming aggregate.
-Tick colour and the page's re-rounded figures depend on the previous message
-of the same symbol, so they keep per-symbol state across micro-batches with
-``applyInPandasWithState``; each call sorts the symbol's rows of one
-micro-batch by ``seq`` and carries the state forward.
+Tick colour depends on the symbol's previous message: Spark finds it inside each
+micro-batch, and only the last price of every symbol is carried to the next.
+The page's re-rounded figures depend on all earlier rounding, so they keep
+per-symbol state with ``applyInPandasWithState``; each call sorts the symbol's
+rows of one micro-batch by ``seq`` and carries the state forward.
 """
 
 from __future__ import annotations
@@ -12,18 +13,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tradeloom.functions.rounding import round_half_away
+from tradeloom.operators.ticker import tick_colour
 from tradeloom.operators.trades import parse_messages
+from tradeloom.sources import store
 from tradeloom.sources.landing import envelope_messages
-from tradeloom.streaming.io import DEFAULT_TRIGGER, write_changelog, write_files
+from tradeloom.streaming.io import DEFAULT_TRIGGER, start, write_changelog, write_files
 
 TICK_SCHEMA = "seq long, symbol string, price double, prev_price double, direction string"
-TICK_STATE = "last_price double, last_seq long"
 SHOWN_SCHEMA = "symbol string, trades long, quantity_shown double, notional_shown double, mean_shown double, price_shown double, last_seq long"
 SHOWN_STATE = "trades long, quantity_shown double, notional_shown double, mean_shown double, price_shown double, last_seq long"
 
@@ -71,36 +73,43 @@ def _sorted_rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True).sort_values("seq", kind="mergesort")
 
 
-def _tick_step(key, pdfs, state):
-    rows = _sorted_rows(pdfs)
-    if rows.empty:
-        return
-    last = state.get[0] if state.exists else 0.0
-    prices = rows["price"].to_numpy()
-    prev = [round_half_away(last, 2)] + [round_half_away(p, 2) for p in prices[:-1]]
-    out = pd.DataFrame(
-        {
-            "seq": rows["seq"].to_numpy(),
-            "symbol": key[0],
-            "price": prices,
-            "prev_price": prev,
-        }
-    )
-    out["direction"] = ["down" if pp > p else "up" for pp, p in zip(out["prev_price"], out["price"])]
-    state.update((float(prices[-1]), int(rows["seq"].iloc[-1])))
-    yield out
+def _last_prices(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """``(symbol, last_price)`` as the batch before ``batch_id`` left them."""
+    schema = "symbol string, last_price double"
+    earlier = [int(name.partition("=")[2]) for name in store.children(spark, path) if name.startswith("batch_id=")]
+    before = max((n for n in earlier if n < batch_id), default=None)
+    return spark.createDataFrame([], schema) if before is None else spark.read.schema(schema).parquet(f"{path}/batch_id={before}")
 
 
-def tick_state(feed: DataFrame) -> DataFrame:
-    """Streaming up/down tick per message, carrying each symbol's last price across batches."""
-    msgs = ticker_messages(feed).select("seq", "symbol", "price")
-    return msgs.groupBy("symbol").applyInPandasWithState(
-        _tick_step, TICK_SCHEMA, TICK_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def batch_ticks(messages: DataFrame, last_prices: DataFrame) -> DataFrame:
+    """Up or down tick of each of a batch's ``messages(seq, symbol, price)``; a symbol's first is compared with its last price before."""
+    own = messages.withColumn("_prev", F.lag("price").over(Window.partitionBy("symbol").orderBy("seq")))
+    known = last_prices.withColumnRenamed("symbol", "_symbol")
+    before = own.join(known, F.col("symbol").eqNullSafe(F.col("_symbol")), "left")
+    prev = F.round(F.coalesce("_prev", "last_price", F.lit(0.0)), 2)
+    return before.select("seq", "symbol", "price", prev.alias("prev_price"), tick_colour(prev, F.col("price")).alias("direction"))
 
 
 def stream_tick_direction(feed: DataFrame, table: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    return write_files(tick_state(feed), table, checkpoint, None, trigger)
+    """Streaming up or down tick per message, in ``table/batch_id=N``.
+
+    Each batch leaves the last price of every symbol in ``table.last``, all
+    that the next one needs to know. A repeated batch replaces what it left.
+    """
+    last_path = f"{table.rstrip('/')}.last"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        last = _last_prices(batch.sparkSession, last_path, batch_id)
+        batch.persist()
+        batch_ticks(batch, last).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{table}/batch_id={batch_id}")
+        now = batch.select("symbol", "price", "seq").unionByName(last.select("symbol", F.col("last_price").alias("price"), F.lit(None).cast("long").alias("seq")))
+        # A price of this batch outranks one from before, which has no seq.
+        newest = now.groupBy("symbol").agg(F.max_by("price", F.coalesce("seq", F.lit(-(2**63)))).alias("last_price"))
+        newest.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{last_path}/batch_id={batch_id}")
+        batch.unpersist()
+
+    messages = ticker_messages(feed).select("seq", "symbol", "price")
+    return start(messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), trigger)
 
 
 def _shown_step(key, pdfs, state):
