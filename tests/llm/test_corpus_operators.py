@@ -199,3 +199,11 @@ def test_classifiers_learn_and_survive_empty_tables(spark):
     for query in (ngram_join.similar_groups, passages.repeated_passages, language_model.language_scores):
         assert query(none).count() == 0
     assert packing.pack_documents(none, default_tokenizer()).count() == 0
+
+
+def test_very_long_runs_of_blanks(spark):
+    docs = {1: "a" + " " * 2_000_000 + "b", 2: "\n" * 1_500_000, 3: "c"}
+    rows = packing.pack_documents(frame(spark, docs), default_tokenizer()).groupBy("doc_id").sum("length").collect()
+    counted = token_counts.count_tokens(token_counts.token_stream(frame(spark, docs), default_tokenizer())).collect()
+    lengths = {r.doc_id: r.n_tokens for r in counted}
+    assert lengths == {1: 2_000_001, 2: 750_000, 3: 1} and {r.doc_id: r["sum(length)"] - 1 for r in rows} == lengths

@@ -29,6 +29,15 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@lru_cache(maxsize=2)
+def _library_encoder(path: str, special: bool) -> Callable[[str], np.ndarray]:
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = not special
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 @lru_cache(maxsize=2)
 def load_encoder(path: str, special: bool = True) -> Callable[[str], np.ndarray]:
     """A function from a text to its ids, without added special tokens.
@@ -58,9 +67,12 @@ def load_encoder(path: str, special: bool = True) -> Callable[[str], np.ndarray]
         ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in added}
         encoding = tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=added)
         allowed = "all" if special else set()
-        return lambda text: encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = not special
-    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        def encode(text: str) -> np.ndarray:
+            try:
+                return encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
+            except ValueError:  # its pattern search gives up on about a million blanks in a row
+                return _library_encoder(path, special)(text)
+
+        return encode
+    return _library_encoder(path, special)
