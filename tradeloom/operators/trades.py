@@ -62,9 +62,11 @@ def computed_once(rows: DataFrame, condition: Column) -> DataFrame:
     """The rows for which ``condition`` holds, without computing their columns twice.
 
     A plain filter would be pushed below the projection that parses messages,
-    and parse each a second time. It can't pass the explosion of a one-element array.
+    and parse each a second time, and so would those that joins add. They can't
+    pass the explosion of a one-element array that holds the whole row.
     """
-    return rows.withColumn("_holds", F.explode_outer(F.when(condition, F.array(F.lit(1))))).where("_holds = 1").drop("_holds")
+    one = F.when(condition, F.array(F.struct(*rows.columns)))
+    return rows.select(F.explode_outer(one).alias("_row")).where("_row is not null").select("_row.*")
 
 
 def parse_trades(records: DataFrame, rounding: str = "nearest") -> DataFrame:
