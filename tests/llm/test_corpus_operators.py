@@ -143,20 +143,36 @@ def test_plan_matches_best_fit_one_by_one():
     assert max(used) + 1 <= len(rooms)
 
 
-def test_token_counts_across_blocks(spark, texts):
+@pytest.mark.parametrize("block_tokens", [7, 1000, token_counts.BLOCK_TOKENS])
+def test_token_counts_across_ranges(spark, texts, block_tokens):
     encode = load_encoder(default_tokenizer(), special=False)
-    rows = token_counts.count_tokens(token_counts.token_stream(frame(spark, texts), default_tokenizer())).collect()
-    assert {r.doc_id: r.n_tokens for r in rows} == {i: len(encode(t or "")) for i, t in texts.items()}
-    blocks = [("f", 0, [1, 2, 9, 3]), ("f", 1, [4, 5]), ("f", 2, [9, 9, 6])]
-    df = spark.createDataFrame([(f, b, bytearray(np.array(t, "<u2").tobytes()), None) for f, b, t in blocks], "file string, block long, tokens binary, doc_ids array<long>")
-    assert sorted((r.doc_no, r.start, r.n_tokens, r.closed) for r in token_counts.count_tokens(df, 9).collect()) == [(0, 0, 2, True), (1, 3, 3, True), (2, 7, 0, True), (3, 8, 1, False)]
+    docs = frame(spark, {**texts, -5: "a negative id", 2**62 + 50256: "a large id"})
+    docs = docs.union(docs.where("doc_id = 7")).union(spark.createDataFrame([(None, "no id", "x", None)], DOCS))
+    rows = token_counts.token_counts(docs, default_tokenizer(), block_tokens).collect()
+    assert collections.Counter((r.doc_id, r.n_tokens) for r in rows) == collections.Counter((r.doc_id, len(encode(r.text or ""))) for r in docs.collect())
+    assert all(r.closed for r in rows)
+    assert token_counts.token_counts(docs.where("false"), default_tokenizer()).count() == 0
+
+
+def test_flat_files_from_elsewhere(spark, tmp_path):
+    (tmp_path / "a b.bin").write_bytes(np.array([1, 2, 9, 3, 4, 5, 9, 9, 6], "<u2").tobytes())
+    (tmp_path / "closed.bin").write_bytes(np.array([1, 9], "<u2").tobytes())
+    (tmp_path / "empty.bin").write_bytes(b"")
+    for size in (1, 2, 4, 100):
+        rows = token_counts.count_tokens(token_counts.find_separators(spark, str(tmp_path), 9, 1, size)).collect()
+        got = {name: sorted((r.doc_no, r.start, r.n_tokens, r.closed, r.head) for r in rows if r.file.endswith(name)) for name in ("a b.bin", "closed.bin", "empty.bin")}
+        assert got == {
+            "a b.bin": [(0, 0, 2, True, [1]), (1, 3, 3, True, [3]), (2, 7, 0, True, [9]), (3, 8, 1, False, [6])],
+            "closed.bin": [(0, 0, 1, True, [1])],
+            "empty.bin": [],
+        }
 
 
 def test_spelled_out_separator_is_ordinary_text(spark):
     encode = load_encoder(default_tokenizer(), special=False)
     docs = {1: "before", 2: "a text that names <|endoftext|> and goes on", 3: "after it", 4: "<|endoftext|>"}
     assert all(token_counts.END_OF_DOCUMENT not in encode(t) for t in docs.values())
-    rows = token_counts.count_tokens(token_counts.token_stream(frame(spark, docs).coalesce(1), default_tokenizer())).collect()
+    rows = token_counts.token_counts(frame(spark, docs).coalesce(1), default_tokenizer()).collect()
     assert sorted((r.doc_id, r.n_tokens) for r in rows) == [(i, len(encode(t))) for i, t in docs.items()]
 
 
@@ -204,6 +220,6 @@ def test_classifiers_learn_and_survive_empty_tables(spark):
 def test_very_long_runs_of_blanks(spark):
     docs = {1: "a" + " " * 2_000_000 + "b", 2: "\n" * 1_500_000, 3: "c"}
     rows = packing.pack_documents(frame(spark, docs), default_tokenizer()).groupBy("doc_id").sum("length").collect()
-    counted = token_counts.count_tokens(token_counts.token_stream(frame(spark, docs), default_tokenizer())).collect()
+    counted = token_counts.token_counts(frame(spark, docs), default_tokenizer()).collect()
     lengths = {r.doc_id: r.n_tokens for r in counted}
     assert lengths == {1: 2_000_001, 2: 750_000, 3: 1} and {r.doc_id: r["sum(length)"] - 1 for r in rows} == lengths

@@ -1,110 +1,161 @@
 """Token counts of documents in flat token files that have no index.
 
 Such a file is only token ids, with an end-of-document id after each document.
-It is read in blocks: one vectorised search per block finds the separators.
-Documents run across blocks, so a prefix scan over the blocks' summaries tells
-each block how many tokens and documents came before it and where the document
-that is open at its start began.
+It is read in byte ranges of equal size, each in any task: one vectorised
+search per range finds the separators. Documents run across ranges, so a
+prefix scan over the ranges' summaries tells each how many documents came
+before it and where the document that is open at its start began.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeloom.llm.tables import read, stored
 from tradeloom.llm.tokens import default_tokenizer, load_encoder
 from tradeloom.llm.words import text_slices
+from tradeloom.session import fresh_dir
 
 #: The id that ends a document in the byte-level vocabulary.
 END_OF_DOCUMENT = 50256
 BLOCK_TOKENS = 1 << 19
+TASK_BYTES = 32 << 20
 
-_BLOCKS = "file string, block long, tokens binary, doc_ids array<long>"
+# A document's id stands before its tokens as 15-bit digits, lowest first, which are never the separator.
+ID_TOKENS, _ID_BITS = 5, 15
+_NO_ID = 16  # as the highest digit; a 64-bit id leaves only four bits for it
 
+_FOUND = "file string, block long, until long, first array<int>, ends array<long>, heads array<array<int>>"
 
-def _block(file: str, number: int, tokens: np.ndarray, doc_ids: list[int] | None) -> pa.RecordBatch:
-    columns = [pa.array([file]), pa.array([number], pa.int64()), pa.array([tokens.tobytes()], pa.binary()), pa.array([doc_ids], pa.list_(pa.int64()))]
-    return pa.RecordBatch.from_arrays(columns, names=["file", "block", "tokens", "doc_ids"])
 
+def _id_tokens(doc_id: int | None) -> list[int]:
+    if doc_id is None:
+        return [0] * (ID_TOKENS - 1) + [_NO_ID]
+    return [(doc_id % 2**64 >> _ID_BITS * k) % 2**_ID_BITS for k in range(ID_TOKENS)]
 
-def token_stream(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``docs(doc_id, text)`` as flat 16-bit token streams, one per task, cut into equal blocks.
 
-    Beside each block stand the ids of the documents that end in it. A null or
-    empty text is only its end. The vocabulary must have fewer than 65,536 ids.
+def _id_of(head: Column) -> Column:
+    digits = [F.shiftleft(F.get(head, F.lit(k)).cast("long"), _ID_BITS * k) for k in range(ID_TOKENS)]
+    value = digits[0]
+    for digit in digits[1:]:
+        value = value.bitwiseOR(digit)
+    return F.when(F.get(head, F.lit(ID_TOKENS - 1)) != _NO_ID, value)
+
+
+def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
+    """Writes ``docs(doc_id, text)`` to the new folder ``path`` as flat files of 16-bit tokens.
+
+    Each document is its id in ``ID_TOKENS`` tokens, its text's tokens and the
+    separator. A null or empty text has no tokens. The vocabulary must have
+    fewer than 65,536 ids.
     """
 
-    def write(batches):
+    def encode(batches):
         encoder = load_encoder(tokenizer, special=False)
-        file, number, ready, waiting, ended = f"part-{TaskContext.get().partitionId():05d}", 0, [], 0, []
         for batch in text_slices(batches):
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                tokens = np.append(encoder(text or ""), END_OF_DOCUMENT).astype("<u2")
-                while waiting + len(tokens) > BLOCK_TOKENS:
-                    room = BLOCK_TOKENS - waiting
-                    yield _block(file, number, np.concatenate([*ready, tokens[:room]]), ended)
-                    number, ready, waiting, ended, tokens = number + 1, [], 0, [], tokens[room:]
-                ready.append(tokens)
-                waiting += len(tokens)
-                ended.append(doc_id)
-        if ready:
-            yield _block(file, number, np.concatenate(ready), ended)
+            pairs = zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
+            rows = [np.concatenate([_id_tokens(i), encoder(t or "")]).astype("<u2").tobytes() for i, t in pairs]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["tokens"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(write, _BLOCKS)
+    tokens = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "tokens binary")
+    # The text writer copies each row's bytes and adds the line separator, here the two bytes of the end-of-document id.
+    separator = END_OF_DOCUMENT.to_bytes(2, "little").decode("latin-1")
+    tokens.select(F.col("tokens").cast("string").alias("value")).write.option("encoding", "ISO-8859-1").option("lineSep", separator).text(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The flat 16-bit token files at ``path`` in blocks; Spark reads files of up to 2 GB this way."""
+def _read_range(file: str, start: int, size: int) -> np.ndarray:
+    """Up to ``size`` tokens of ``file`` from token ``start``."""
+    system, name = (fs.LocalFileSystem(), file.removeprefix("file:")) if file.startswith("file:") else fs.FileSystem.from_uri(file)
+    with system.open_input_file(name) as source:
+        data = source.read_at(2 * size, 2 * start)
+    return np.frombuffer(data, dtype="<u2", count=len(data) // 2)
 
-    def cut(batches):
-        for batch in batches:
-            for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                tokens = np.frombuffer(content.as_buffer(), dtype="<u2")
-                for at in range(0, len(tokens), BLOCK_TOKENS):
-                    yield _block(file, at // BLOCK_TOKENS, tokens[at : at + BLOCK_TOKENS], None)
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(cut, _BLOCKS)
+def find_separators(spark: SparkSession, path: str, end_id: int = END_OF_DOCUMENT, head: int = 0, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """The separators in the flat token files at ``path``, one row for each range of ``block_tokens``.
 
+    ``ends`` are their positions in the file, and ``heads`` the ``head`` tokens
+    after each; ``first`` are those at the file's start. Files may have any size.
+    """
 
-def _separators(end_id: int):
-    def scan(batches):
+    def search(batches):
         for batch in batches:
-            blocks = [np.frombuffer(t.as_buffer(), dtype="<u2") for t in batch["tokens"]]
-            ends = pa.array([np.flatnonzero(b == end_id) for b in blocks], pa.list_(pa.int64()))
-            sizes = pa.array([len(b) for b in blocks], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["file"], batch["block"], sizes, ends, batch["doc_ids"]], names=["file", "block", "size", "ends", "doc_ids"])
+            for file, block in zip(batch["file"].to_pylist(), batch["block"].to_pylist()):
+                start = block * block_tokens
+                tokens = _read_range(file, start, block_tokens + head)
+                ends = np.flatnonzero(tokens[:block_tokens] == end_id)
+                row = {
+                    "file": file,
+                    "block": block,
+                    "until": start + min(len(tokens), block_tokens),
+                    "first": tokens[:head].tolist() if block == 0 else None,
+                    "ends": ends + start,
+                    "heads": [tokens[e + 1 : e + 1 + head].tolist() for e in ends.tolist()],
+                }
+                yield pa.RecordBatch.from_pylist([row], schema=schema)
+
+    numbers = pa.list_(pa.int32())
+    schema = pa.schema({"file": pa.string(), "block": pa.int64(), "until": pa.int64(), "first": numbers, "ends": pa.list_(pa.int64()), "heads": pa.list_(numbers)})
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length").where("length >= 2")
+    tasks = (files.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    blocks = F.sequence(F.lit(0).cast("long"), F.expr(f"(length div 2 - 1) div {block_tokens}"))
+    return files.select("file", F.explode(blocks).alias("block")).repartition(tasks, "file", "block").mapInArrow(search, _FOUND)
+
+
+def count_tokens(found: DataFrame) -> DataFrame:
+    """``(file, doc_no, start, n_tokens, closed, head)`` for every document between the separators ``found``.
 
-    return scan
-
-
-def count_tokens(blocks: DataFrame, end_id: int = END_OF_DOCUMENT) -> DataFrame:
-    """``(file, doc_no, doc_id, start, n_tokens, closed)`` for every document of ``blocks``.
-
-    ``blocks(file, block, tokens, doc_ids)`` are numbered in file order.
     ``n_tokens`` leaves out the separator. Tokens after a file's last separator
-    are one more document, which is not ``closed``. ``doc_id`` is null where
-    the ids are not known. Empty files have no documents.
+    are one more document, which is not ``closed``. Empty files have no
+    documents. ``found`` is read twice.
     """
-    found = blocks.select("file", "block", "tokens", "doc_ids").mapInArrow(_separators(end_id), "file string, block long, size long, ends array<long>, doc_ids array<long>")
+    begun = F.transform(F.arrays_zip("ends", "heads"), lambda e: F.struct((e["ends"] + 1).alias("start"), e["heads"].alias("head")))
+    at_start = F.struct(F.lit(0).cast("long").alias("start"), F.col("first").alias("head"))
+    own = F.when(F.col("block") == 0, F.concat(F.array(at_start), begun)).otherwise(begun)
     order = Window.partitionBy("file").orderBy("block")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    placed = found.withColumn("base", F.coalesce(F.sum("size").over(before), F.lit(0))).withColumn("docs_before", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
-    after_last = F.when(F.size("ends") > 0, F.col("base") + F.element_at("ends", -1) + 1)
-    placed = placed.withColumn("after_last", after_last).withColumn("is_last", F.lead("block").over(order).isNull())
-    placed = placed.withColumn("open_from", F.coalesce(F.max("after_last").over(before), F.lit(0)))
-    size, ends = F.col("base") + F.col("size"), F.transform("ends", lambda e: e + F.col("base"))
-    tail = F.col("is_last") & (size > F.coalesce("after_last", "open_from"))
-    placed = placed.withColumn("stops", F.when(tail, F.concat(ends, F.array(size))).otherwise(ends)).withColumn("n_closed", F.size("ends"))
-    rows = placed.select("file", "docs_before", "open_from", "n_closed", "stops", "doc_ids", F.posexplode("stops").alias("i", "stop"))
-    start = F.when(F.col("i") == 0, F.col("open_from")).otherwise(F.get("stops", F.col("i") - 1) + 1)
-    return rows.select("file", (F.col("docs_before") + F.col("i")).alias("doc_no"), F.get("doc_ids", F.col("i")).alias("doc_id"), start.alias("start"), (F.col("stop") - start).alias("n_tokens"), (F.col("i") < F.col("n_closed")).alias("closed"))
+    summaries = found.select("file", "block", F.size("ends").alias("n"), F.get(own, F.size(own) - 1).alias("last"))
+    carried = summaries.select(
+        "file",
+        "block",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("docs_before"),
+        F.last("last", ignorenulls=True).over(before).alias("open"),
+        F.lead("block").over(order).isNull().alias("is_last"),
+    )
+    begins = F.when(F.col("block") == 0, own).otherwise(F.concat(F.array("open"), begun))
+    placed = found.join(carried, ["file", "block"]).withColumn("begins", begins).withColumn("n_closed", F.size("ends"))
+    tail = F.col("is_last") & (F.col("until") > F.get("begins", F.col("n_closed"))["start"])
+    stops = F.when(tail, F.concat("ends", F.array("until"))).otherwise(F.col("ends"))
+    rows = placed.select("file", "docs_before", "n_closed", "begins", F.posexplode(stops).alias("i", "stop"))
+    rows = rows.withColumn("begin", F.get("begins", F.col("i")))
+    return rows.select(
+        "file",
+        (F.col("docs_before") + F.col("i")).alias("doc_no"),
+        F.col("begin.start").alias("start"),
+        (F.col("stop") - F.col("begin.start")).alias("n_tokens"),
+        (F.col("i") < F.col("n_closed")).alias("closed"),
+        F.col("begin.head").alias("head"),
+    )
+
+
+def token_counts(docs: DataFrame, tokenizer: str, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """Writes ``docs(doc_id, text)`` as flat token files, and counts each document's tokens there.
+
+    Returns ``(file, doc_no, doc_id, start, n_tokens, closed)``, one row for
+    each row of ``docs``, also repeated ones. Null and empty texts have no
+    tokens, a null id stays null, and other columns are ignored.
+    """
+    spark = docs.sparkSession
+    path = fresh_dir(spark, "token-files")
+    write_token_files(docs, tokenizer, path)
+    counted = count_tokens(stored(find_separators(spark, path, head=ID_TOKENS, block_tokens=block_tokens), "separators"))
+    return counted.select("file", "doc_no", _id_of(F.col("head")).alias("doc_id"), (F.col("start") + ID_TOKENS).alias("start"), (F.col("n_tokens") - ID_TOKENS).alias("n_tokens"), "closed")
 
 
 def document_token_counts(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
-    """Writes the ``documents`` table as flat token streams, and counts each document's tokens there."""
-    stream = token_stream(read(spark, root, "documents"), tokenizer or default_tokenizer())
-    return count_tokens(stored(stream, "token-stream"))
+    """Token counts of the ``documents`` table, found in flat token files."""
+    return token_counts(read(spark, root, "documents"), tokenizer or default_tokenizer())
