@@ -13,6 +13,7 @@ import pytest
 
 from tradeloom.llm import contamination, language_model, ngram_join, packing, passages, quality, token_counts, toxicity, url_rules, vectors
 from tradeloom.llm.tokens import default_tokenizer, load_encoder
+from tradeloom.llm.words import Words
 
 DOCS = "doc_id long, text string, component string, score string"
 
@@ -82,6 +83,35 @@ def test_adjoining_passages_from_apart_in_the_source(spark):
     assert got == {2: [(0, 60), (60, 120)], 3: [(0, 60), (60, 120)], 4: [(0, 100), (100, 200)]}
 
 
+@pytest.mark.parametrize("length,changes", [(60, 1), (80, 1), (80, 2), (120, 3)])
+def test_passages_with_changed_words(length, changes):
+    found = clean = 0
+    for i in range(100):
+        passage, rng = words(i + 50000, length), random.Random(i)
+        near = list(passage)
+        for k in range(changes):  # one in each part, so the similarity stays above the threshold
+            near[rng.randrange(k * length // changes, (k + 1) * length // changes)] = "changed"
+        source, text = ([*words(i + n, 90), *own, *words(i + n + 1000, 90)] for n, own in ((60000, passage), (70000, near)))
+        values, first = Words(pa.array([" ".join(source), " ".join(text)])).shingles(5)
+        spans = passages.shared_passages(values[first[1] :], values[: first[1]])
+        covered = {w for a, b, _ in spans for w in range(a, b)}
+        found += len(covered & set(range(90, 90 + length))) >= 0.75 * length
+        clean += covered <= set(range(90, 90 + length))
+    assert found >= 95 and clean == 100
+
+
+def test_near_copies_of_short_passages(spark):
+    docs = {}
+    for i in range(100):
+        passage = words(i + 50000, 60)
+        at = 5 + i % 50
+        docs[i] = " ".join([*words(i + 60000, 90), *passage, *words(i + 61000, 90)])
+        docs[1000 + i] = " ".join([*words(i + 70000, 90), *passage[:at], "changed", *passage[at + 1 :], *words(i + 71000, 90)])
+    rows = passages.repeated_passages(frame(spark, docs)).collect()
+    assert all(r.source_doc_id == r.doc_id - 1000 and 90 <= r.start_word < r.end_word <= 150 for r in rows)
+    assert len({r.doc_id for r in rows}) >= 99
+
+
 def test_passages_made_of_frequent_lines(spark):
     docs = {}
     for g in range(0, 120, 10):  # two documents hold one line each, two later ones both lines
