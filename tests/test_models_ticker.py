@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tradeloom.functions import lstm
 from tradeloom.functions.rounding import round_half_away
@@ -147,3 +148,15 @@ def test_tick_direction_matches_sequential(spark):
         mine = got[got.symbol == sym].sort_values(["trade_time", "trade_id"], kind="mergesort")
         expect = sorted((t, pp, "down" if pp > p else "up") for t, p, pp in zip(g.trade_id, g.price, prev))
         assert sorted(zip(mine.trade_id, mine.prev_price, mine.direction)) == expect
+
+
+def test_long_jobs_train_in_tasks_of_their_own(spark):
+    rows = [(s, T0 + dt.timedelta(minutes=i), 100.0 + i, 101.0 + i, 99.0 + i, 100.5 + i) for s in ("A", "B") for i in range(12)]
+    candles = spark.createDataFrame(rows, "symbol string, time timestamp_ntz, open double, high double, low double, close double")
+    ops = '{"learningRate":0.01,"errorThresh":0.0,"iterations":%d,"logPeriod":100,"hiddenLayers":[2],"norm":100}'
+    jobs = spark.createDataFrame([(i, T0, ops % n, True) for i, n in enumerate((600, 600, 5, 5))], SCHEMAS["train_ops"])
+    trained = M.train_on_histories(candles, jobs).select("job_id", "symbol", F.spark_partition_id().alias("task")).collect()
+    tasks = {(r.job_id, r.symbol): r.task for r in trained}
+    assert len(tasks) == 8
+    assert len({tasks[i, s] for i in (0, 1) for s in "AB"}) == 4
+    assert tasks[2, "A"] == tasks[3, "A"]  # short ones share a history
