@@ -82,14 +82,18 @@ def pack_files(spark: SparkSession, table: str, schema: StructType, file_bytes:
     if not needed:
         return
 
-    def chosen(names: list[str]) -> list[str]:
-        return [f for f in names if unquote(f).split(f"{DAY}=")[1].split("/")[0] in needed]
+    def of_day(names: list[str], day: str) -> list[str]:
+        return [f for f in names if unquote(f).split(f"{DAY}=")[1].split("/")[0] == day]
 
     run = f"run={uuid.uuid4().hex[:12]}"
-    rows = _rows(spark, table, schema, chosen(landed), chosen(packed))
-    counts = spark.createDataFrame(list(needed.items()), "day string, needed long")
-    dealt = rows.join(F.broadcast(counts), F.col(DAY).cast("string") == F.col("day"))
-    share = F.pmod(F.xxhash64(*[c for c in schema.names if c != DAY]), F.col("needed"))
-    dealt.repartition(DAY, share).select(*schema.names).write.partitionBy(DAY).parquet(_packed(table, f"rows/{run}"))
-    replaced = [(f,) for f in chosen(landed) + chosen(packed)]
-    spark.createDataFrame(replaced, "file string").coalesce(1).write.parquet(_packed(table, f"replaced/{run}"))
+    columns = [c for c in schema.names if c != DAY]
+    replaced: list[str] = []
+    # A write of several days sorts its rows by day, and holds a whole file's rows for that. One day's rows just pass through.
+    for day, count in sorted(needed.items()):
+        own = of_day(landed, day), of_day(packed, day)
+        if any(own):
+            _rows(spark, table, schema, *own).select(*columns).repartition(count, *columns).write.parquet(_packed(table, f"rows/{run}/{DAY}={day}"))
+            replaced += own[0] + own[1]
+    if not replaced:
+        return
+    spark.createDataFrame([(f,) for f in replaced], "file string").coalesce(1).write.parquet(_packed(table, f"replaced/{run}"))
