@@ -160,3 +160,12 @@ def test_long_jobs_train_in_tasks_of_their_own(spark):
     assert len(tasks) == 8
     assert len({tasks[i, s] for i in (0, 1) for s in "AB"}) == 4
     assert tasks[2, "A"] == tasks[3, "A"]  # short ones share a history
+
+
+def test_training_sets_spread_over_tasks(spark):
+    rows = [("A", T0 + dt.timedelta(minutes=i), 1.0, 2.0, 0.5, 1.5) for i in range(200)]
+    candles = spark.createDataFrame(rows, "symbol string, time timestamp_ntz, open double, high double, low double, close double")
+    ops = '{"learningRate":0.01,"errorThresh":0.0,"iterations":5,"logPeriod":100,"hiddenLayers":[2],"norm":100}'
+    jobs = spark.createDataFrame([(i, T0, ops, True) for i in range(4)], SCHEMAS["train_ops"])
+    tasks = M.training_sets(candles, jobs).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 4 and sum(r["count"] for r in tasks) == 4 * 40
