@@ -3,8 +3,9 @@
 Each symbol's minute candles are numbered and cut into blocks of equal size.
 A block also holds the candles just before it, which the first forecasts take
 as input, and those just after it, which the last ones are compared with. So
-every hour is replayed in one block, and every block with every model of its
-symbol is a small piece of work of its own.
+every hour is replayed in one block. A symbol's models are dealt into sets, and
+every block with every set is a piece of work of its own: a block's candles
+travel once for a whole set of models.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions import lstm
 from tradeloom.functions.timecols import epoch_seconds
-from tradeloom.operators.models import CONTEXT, HORIZON
+from tradeloom.operators.models import CONTEXT, HORIZON, MOST_TASKS
 from tradeloom.operators.ordered_scan import ordered_scan, running_sum
+from tradeloom.sources.store import written_once
 
-BLOCK_CANDLES = 2000
+BLOCK_CANDLES = 10_000
+SET_MODELS = 32
 TIE = 1e-9
 _ERRORS = "model_id long, compared long, model_error double, naive_error double"
 
@@ -66,14 +69,23 @@ def _replay_rows(batches):
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
-            params = lstm.from_flat(row.layers, row.output, row.output_bias)
-            if params is None:
-                continue
             fields = [np.array([c[name] for c in row.candles]) for name in ("time", "open", "high", "low", "close", "own")]
-            out.append((row.model_id, *replay(params, row.norm, row.start, fields[0], np.stack(fields[1:5], axis=1).astype(float), fields[5].astype(bool))))
+            times, prices, own = fields[0], np.stack(fields[1:5], axis=1).astype(float), fields[5].astype(bool)
+            for model in row.models:
+                params = lstm.from_flat(model["layers"], model["output"], model["output_bias"])
+                if params is not None:
+                    out.append((model["model_id"], *replay(params, model["norm"], model["start"], times, prices, own)))
         yield pd.DataFrame(out, columns=["model_id", "compared", "model_error", "naive_error"])
 
 
+def model_sets(runnable: DataFrame, size: int = SET_MODELS) -> DataFrame:
+    """``(symbol, set, models, start)``: each symbol's models, ``size`` together in the order of their starts."""
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy("start", "model_id")) - 1
+    keys = runnable.select("model_id", "symbol", "start").distinct().withColumn("set", F.floor(place / size))
+    model = F.struct("model_id", "norm", "start", "layers", "output", "output_bias")
+    return runnable.join(keys, ["model_id", "symbol", "start"]).groupBy("symbol", "set").agg(F.collect_list(model).alias("models"), F.min("start").alias("start"))
+
+
 def backtest_models(models: DataFrame, weights: DataFrame, minute_candles: DataFrame, block_candles: int = BLOCK_CANDLES) -> DataFrame:
     """Every model's mean error since its ``date``, and each symbol's best model.
 
@@ -84,9 +96,12 @@ def backtest_models(models: DataFrame, weights: DataFrame, minute_candles: DataF
     """
     start = F.ceil(epoch_seconds(F.timestamp_add("MILLISECOND", F.lit(999), F.col("date"))) / 3600) * 3600
     runnable = models.where("norm <> 0").select("model_id", "symbol", "norm", start.alias("start")).join(weights.select("model_id", "layers", "output", "output_bias"), "model_id")
-    work = runnable.join(candle_blocks(minute_candles, block_candles), "symbol").where(F.element_at("candles", -1)["time"] >= F.col("start"))
-    # Small but slow rows: spread by key, or a few tasks would get them all.
-    errors = work.repartition("model_id", "block").mapInPandas(_replay_rows, _ERRORS).groupBy("model_id").agg(*[F.sum(c).alias(c) for c in ("compared", "model_error", "naive_error")])
+    sets = written_once(model_sets(runnable), "model-sets")
+    blocks = written_once(candle_blocks(minute_candles, block_candles), "candle-blocks")
+    work = sets.join(blocks, "symbol").where(F.element_at("candles", -1)["time"] >= F.col("start"))
+    # Small but slow rows. Spark merges small partitions unless their number is given.
+    pairs = sets.select("symbol").join(blocks.select("symbol"), "symbol").count()
+    errors = work.repartitionByRange(min(max(pairs, 1), MOST_TASKS), "block", "set", "symbol").mapInPandas(_replay_rows, _ERRORS).groupBy("model_id").agg(*[F.sum(c).alias(c) for c in ("compared", "model_error", "naive_error")])
     scored = models.select("model_id", "symbol", "date").join(errors, "model_id", "left")
     scored = scored.withColumn("model_mae", F.try_divide("model_error", "compared")).withColumn("naive_mae", F.try_divide("naive_error", "compared"))
     scored = scored.withColumn("error_ratio", F.try_divide("model_mae", "naive_mae"))
