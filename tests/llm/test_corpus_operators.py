@@ -253,3 +253,10 @@ def test_very_long_runs_of_blanks(spark):
     counted = token_counts.token_counts(frame(spark, docs), default_tokenizer()).collect()
     lengths = {r.doc_id: r.n_tokens for r in counted}
     assert lengths == {1: 2_000_001, 2: 750_000, 3: 1} and {r.doc_id: r["sum(length)"] - 1 for r in rows} == lengths
+
+
+def test_long_blocks_are_scored_in_bounded_parts():
+    lengths = np.random.default_rng(0).integers(1, 300, 500)
+    parts = language_model.parts_of(lengths, 1000)
+    assert sorted(np.concatenate(parts)) == list(range(500))
+    assert max(lengths[p].sum() for p in parts) < 1000 + 300

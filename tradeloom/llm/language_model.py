@@ -35,6 +35,8 @@ HELD_OUT = 1
 
 _END = np.uint64(0x0123456789ABCDEF)
 _BLOCK_BYTES = 16 << 20
+#: So many words are laid out at a time, so that a task's memory does not follow from the size of a block.
+_STEP_WORDS = 1 << 18
 _BLOCKS = "block long, words array<long>, counts array<int>, tokens binary, doc_ids array<long>, lengths array<int>, held_out array<boolean>"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
@@ -72,6 +74,12 @@ class _Steps:
         self.index = starts[self.rank] + step
 
 
+def parts_of(lengths: np.ndarray, words: int = _STEP_WORDS) -> list[np.ndarray]:
+    """Positions of sequences that are laid out together: like lengths, and about ``words`` in all or one longer sequence."""
+    order = np.argsort(-lengths, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff((np.cumsum(lengths[order]) - 1) // words)) + 1)
+
+
 class HiddenMarkovModel:
     """First-state and transition probabilities, and each state's factor for each word class."""
 
@@ -142,8 +150,10 @@ def _expected_counts(model: HiddenMarkovModel):
                 part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 cut = np.minimum(np.repeat(lengths, pieces) - part * PIECE, PIECE)
                 classes = word_class(words.values.to_numpy())[np.frombuffer(tokens.as_buffer(), dtype="<u4")]
-                found = model.expected(_Steps(np.repeat(starts, pieces) + part * PIECE, cut), classes)
-                first, moves, totals = first + found[0], moves + found[1], totals + found[2]
+                starts = np.repeat(starts, pieces) + part * PIECE
+                for own in parts_of(cut):
+                    found = model.expected(_Steps(starts[own], cut[own]), classes)
+                    first, moves, totals = first + found[0], moves + found[1], totals + found[2]
         seen = np.flatnonzero(totals.any(axis=1))
         keys = np.concatenate([[-1], np.arange(-2, -2 - STATES, -1), seen])
         rows = np.concatenate([first[None], moves, totals[seen]])
@@ -183,12 +193,12 @@ def _score(model: HiddenMarkovModel, n_words: int, n_tokens: int):
         base = np.log10((known + 0.5) / (n_tokens + 0.5 * (n_words + 1)))[tokens]
         # A word that training never saw says nothing about the state.
         factors = np.where((known > 0)[:, None], model.factors[word_class(words)], 1.0)
-        steps = _Steps(edges[:-1], lengths)
-        _, scales = model.forward(steps, factors[tokens[steps.index]])
-        gain = np.bincount(steps.rank, np.log10(scales), len(lengths))
         base_scores = np.add.reduceat(base, edges[:-1])
         scores = base_scores.copy()
-        scores[steps.order] += gain
+        for own in parts_of(lengths):
+            steps = _Steps(edges[own], lengths[own])
+            _, scales = model.forward(steps, factors[tokens[steps.index]])
+            scores[own[steps.order]] += np.bincount(steps.rank, np.log10(scales), len(own))
         n_known = np.add.reduceat((known[tokens] > 0).astype(np.int64), edges[:-1])
         columns = [row["doc_ids"].values, row["held_out"].values, lengths, n_known, base_scores, scores]
         names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
