@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from tradeloom.llm import contamination, language_model, ngram_join, packing, passages, quality, token_counts, toxicity, url_rules, vectors
+from tradeloom.llm.idsets import may_contain
 from tradeloom.llm.tokens import default_tokenizer, load_encoder
 from tradeloom.llm.words import Words
 
@@ -74,6 +75,25 @@ def test_repeated_passages(spark, texts):
     assert left[4].split() == words(3, 60) + words(4, 60) and left[3] == texts[3] and 2 not in left and left[6] is None
 
 
+def test_each_distinct_text_is_read_once(monkeypatch):
+    read = []
+    monkeypatch.setattr(passages, "Words", lambda texts: read.append(len(texts)) or Words(texts))
+    source, other = " ".join(words(31, 90)), " ".join(words(32, 90))
+    rows = {"doc_id": [7, 8, 9, 9], "source_doc_id": [1, 1, 1, 1], "low": [3, 0, 0, 0], "text": [source, source, other, other], "source_text": [source, source, source, other]}
+    found = [r for batch in passages._verified([pa.RecordBatch.from_pydict(rows)]) for r in batch.to_pylist()]
+    assert [(r["doc_id"], r["start_word"], r["end_word"]) for r in found] == [(7, 3, 93), (8, 0, 90), (9, 0, 90)]
+    assert read == [4, 2]
+
+
+def test_id_filter_runs_without_python_workers(spark):
+    ids = spark.createDataFrame([(i,) for i in (-5, 0, 7, 2**40, None)], "id long")
+    rows = spark.createDataFrame([(i,) for i in (-5, 0, 1, 2, 7, 2**40, None)], "id long")
+    chosen = may_contain(ids, "id")
+    assert {r.id for r in chosen(rows, "id").collect()} == {-5, 0, 7, 2**40}
+    assert {r.id for r in chosen(rows, "id", contained=False).collect()} == {1, 2, None}
+    assert "EvalPython" not in chosen(spark.range(9), "id")._jdf.queryExecution().toString()
+
+
 def test_adjoining_passages_from_apart_in_the_source(spark):
     one, two, three = words(21, 100), words(22, 100), words(23, 100)
     near = [[*p[:50], "changed", *p[51:]] for p in (one, three)]

@@ -17,29 +17,31 @@ from pyspark.sql import functions as F
 FILTER_BITS = 1 << 25
 
 
-def _positions(h: Column) -> Column:
-    return F.array(h.bitwiseAND(F.lit(FILTER_BITS - 1)), F.shiftrightunsigned(h, 32).bitwiseAND(F.lit(FILTER_BITS - 1)))
+def _positions(h: Column) -> tuple[Column, Column]:
+    return h.bitwiseAND(F.lit(FILTER_BITS - 1)), F.shiftrightunsigned(h, 32).bitwiseAND(F.lit(FILTER_BITS - 1))
 
 
-def may_contain(ids: DataFrame, column: str) -> Callable[[Column], Column]:
-    """A condition that holds for every id of ``ids`` and for few others; null ids never pass."""
-    positions = ids.select(F.explode(_positions(F.xxhash64(F.col(column).cast("long")))).alias("p"))
+def may_contain(ids: DataFrame, column: str) -> Callable[..., DataFrame]:
+    """A function of rows and their key column: the rows whose key is in ``ids``, and few others.
+
+    With ``contained=False`` it returns exactly the other rows, among them those without a key.
+    """
+    positions = ids.select(F.explode(F.array(*_positions(F.xxhash64(F.col(column).cast("long"))))).alias("p"))
     words = positions.groupBy(F.shiftright("p", 6).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(p & 63 as int))")).alias("bits")).toArrow()
-    table = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    table = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    row = pa.table({"id_filter_bits": pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), pa.array(table))})
+    bits = ids.sparkSession.createDataFrame(row)  # tested by Spark itself, so that no task needs a Python worker for it
 
-    @F.arrow_udf("boolean")  # workers that load pandas need far more memory
-    def passes(hashes: pa.Array) -> pa.Array:
-        h = hashes.to_numpy(zero_copy_only=False).view(np.uint64)
-        found = np.ones(len(h), dtype=bool)
-        for p in (h & np.uint64(FILTER_BITS - 1), (h >> np.uint64(32)) & np.uint64(FILTER_BITS - 1)):
-            found &= (table[(p >> np.uint64(6)).astype(np.int64)] >> (p & np.uint64(63))) & np.uint64(1) == 1
-        return pa.array(found)
+    def chosen(rows: DataFrame, key: str = "doc_id", contained: bool = True) -> DataFrame:
+        found = [F.getbit(F.get("id_filter_bits", F.shiftright(p, 6).cast("int")), p.bitwiseAND(F.lit(63)).cast("int")) == 1 for p in _positions(F.xxhash64(F.col(key).cast("long")))]
+        passes = F.col(key).isNotNull() & found[0] & found[1]
+        return rows.crossJoin(F.broadcast(bits)).where(passes if contained else ~passes).drop("id_filter_bits")
 
-    return lambda key: key.isNotNull() & passes(F.xxhash64(key.cast("long")))
+    return chosen
 
 
 def without_ids(rows: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
     """``rows`` whose id is not in ``ids``; rows without an id stay."""
-    maybe = may_contain(ids, column)(F.col(column))
-    return rows.where(~maybe).unionByName(rows.where(maybe).join(ids.select(column), column, "left_anti").select(*rows.columns))
+    chosen = may_contain(ids, column)
+    return chosen(rows, column, contained=False).unionByName(chosen(rows, column).join(ids.select(column), column, "left_anti").select(*rows.columns))

@@ -217,8 +217,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     loose = connected_components(buckets.select("members").mapInArrow(_alike_by_sketch, _EDGES))
 
     clustered = split_groups(_with_size(loose, "component"), "component", "node", BLOCK_ROWS, HUBS)
-    known_alike = may_contain(loose, "node")
-    placed = stored(texts.where(known_alike(F.col("doc_id"))).join(clustered.withColumnRenamed("node", "doc_id"), "doc_id"), "alike-texts")
+    placed = stored(may_contain(loose, "node")(texts).join(clustered.withColumnRenamed("node", "doc_id"), "doc_id"), "alike-texts")
     links = stored(_block_links(placed.select("component", "block", "doc_id", "text"), ["component", "block"]), "links")
     across = _links_across_blocks(placed.where(F.col("size") > BLOCK_ROWS), links)
     groups = connected_components(links.union(across).union(copies))
@@ -257,6 +256,5 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     repeats = groups.where("doc_id <> component_id").select("doc_id").distinct()
     again = stored(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     kept = without_ids(docs, repeats)
-    repeated = may_contain(again, "doc_id")(F.col("doc_id"))
-    twice = kept.where(repeated).join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    twice = may_contain(again, "doc_id")(kept).join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
     return without_ids(kept, again).unionByName(twice)

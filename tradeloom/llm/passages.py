@@ -18,6 +18,8 @@ its windows.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -52,15 +54,15 @@ def _least(hashes: np.ndarray, low: int, high: int) -> int:
 
 def compact_windows(hashes: np.ndarray, width: int) -> list[tuple[int, int, int]]:
     """``(low, least, high)`` of every window of at least ``width`` positions; ``high`` is exclusive."""
-    found, stack = [], [(0, len(hashes))]
+    found, stack = [], [(0, len(hashes))] if len(hashes) >= width else []
     while stack:
         low, high = stack.pop()
-        if high - low < width:
-            continue
         least = _least(hashes, low, high)
         found.append((low, least, high))
-        stack.append((low, least))
-        stack.append((least + 1, high))
+        if least - low >= width:
+            stack.append((low, least))
+        if high - least > width:
+            stack.append((least + 1, high))
     return found
 
 
@@ -73,16 +75,18 @@ def _windows(batches):
         values, first = Words(batch["text"]).shingles(SHINGLE_WORDS)
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         keys, docs, lows, highs = [], [], [], []
+        long_enough = np.flatnonzero(np.diff(first) >= _WIDTH)
         for k, factor in enumerate(_FACTORS):
             hashes = values * factor
-            spans = []
-            for d in np.flatnonzero(np.diff(first) >= _WIDTH):
-                at = int(first[d])
-                own = compact_windows(hashes[at : int(first[d + 1])], _WIDTH)
-                spans.extend((d, at + least, low, high) for low, least, high in own)
+            spans, counts = [], []
+            for at, end in zip(first[long_enough].tolist(), first[long_enough + 1].tolist()):
+                own = compact_windows(hashes[at:end], _WIDTH)
+                spans.extend(own)
+                counts.append(len(own))
             if spans:
-                doc, least, low, high = np.array(spans, dtype=np.int64).T
-                keys.append(_keys(hashes[least], k))
+                doc = np.repeat(long_enough, counts)
+                low, least, high = np.fromiter(chain.from_iterable(spans), dtype=np.int64, count=3 * len(spans)).reshape(-1, 3).T
+                keys.append(_keys(hashes[first[doc] + least], k))
                 docs.append(ids[doc])
                 lows.append(low)
                 highs.append(high)
@@ -95,12 +99,18 @@ def _windows(batches):
 
 def covered(spans: np.ndarray, enough: int) -> list[tuple[int, int]]:
     """Stretches where windows of at least ``enough`` hash functions overlap; rows are (hash, low, high)."""
-    depth = np.zeros(int(spans[:, 2].max()) + 1, dtype=np.int32)
-    for k in np.unique(spans[:, 0]):
-        own = np.zeros(len(depth), dtype=np.int32)
-        np.add.at(own, spans[spans[:, 0] == k, 1], 1)
-        np.add.at(own, spans[spans[:, 0] == k, 2], -1)
-        depth += np.cumsum(own) > 0
+    if enough == 1:  # then it doesn't matter which of them overlap
+        found: list[tuple[int, int]] = []
+        for low, high in sorted(spans[:, 1:].tolist()):
+            if found and low <= found[-1][1]:
+                found[-1] = (found[-1][0], max(found[-1][1], high))
+            else:
+                found.append((low, high))
+        return found
+    size = int(spans[:, 2].max()) + 1
+    rows = spans[:, 0] * size
+    steps = np.bincount(rows + spans[:, 1], minlength=HASHES * size) - np.bincount(rows + spans[:, 2], minlength=HASHES * size)
+    depth = (np.cumsum(steps.reshape(HASHES, size), axis=1) > 0).sum(axis=0)
     edges = np.flatnonzero(np.diff(np.concatenate([[0], depth >= enough, [0]]).astype(np.int8)))
     return [(int(a), int(b)) for a, b in zip(edges[::2], edges[1::2])]
 
@@ -151,19 +161,22 @@ def _grown(same: np.ndarray) -> list[tuple[int, int]]:
     return [(a, b) for a, b, _ in runs if b - a >= _WIDTH]
 
 
-def shared_passages(values: np.ndarray, source: np.ndarray) -> list[tuple[int, int, float]]:
+def shared_passages(values: np.ndarray, source: np.ndarray, order: np.ndarray | None = None) -> list[tuple[int, int, float]]:
     """Passages of ``values`` that ``source`` repeats: first word, end word, similarity.
 
     A passage grows over gaps as long as its share of repeated shingles stays
     high enough for the threshold; its similarity is then the Jaccard
     similarity with the part of ``source`` that it repeats. Where that is too
     low, the passage may join several that lie apart in ``source``; each is
-    then judged alone. Exact repeats are always found.
+    then judged alone. Exact repeats are always found. ``order``
+    sorts ``source``, where that is known already.
     """
-    order = np.argsort(source, kind="stable")
+    order = np.argsort(source, kind="stable") if order is None else order
     ranked = source[order]
     at = np.searchsorted(ranked, values)
     same = ranked[np.minimum(at, len(ranked) - 1)] == values
+    if np.count_nonzero(same) < THRESHOLD * _WIDTH:
+        return []  # even one passage repeats more shingles
 
     def similarity(a: int, b: int, here: np.ndarray) -> float:
         own, there = np.unique(values[a:b]), order[at[here]]
@@ -198,12 +211,19 @@ def shared_passages(values: np.ndarray, source: np.ndarray) -> list[tuple[int, i
     return [(a, b + SHINGLE_WORDS - 1, x) for a, b, x in found]
 
 
+def _distinct(texts: pa.Array) -> tuple[pa.Array, list[int]]:
+    """The distinct texts, and which of them each row has: a join repeats a text for each of its partners."""
+    encoded = texts.fill_null("").dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_pylist()
+
+
 def _stretches(batches):
     """Cuts out of each text the stretches that its windows cover, one row for each."""
     for batch in text_slices(batches):
-        words = Words(batch["text"])
+        texts, which = _distinct(batch["text"])
+        words = Words(texts)
         rows = []
-        for d, (doc, source, spans) in enumerate(zip(batch["doc_id"].to_pylist(), batch["source_doc_id"].to_pylist(), batch["spans"])):
+        for d, doc, source, spans in zip(which, batch["doc_id"].to_pylist(), batch["source_doc_id"].to_pylist(), batch["spans"]):
             first, n = int(words.first[d]), int(words.first[d + 1] - words.first[d])
             s = spans.values
             for low, high in covered(np.stack([s.field(i).to_numpy() for i in range(3)], axis=1), ENOUGH):
@@ -219,12 +239,14 @@ def _stretches(batches):
 def _verified(batches):
     for batch in text_slices(text_slices(batches), "source_text"):
         values, first = Words(batch["text"]).shingles(SHINGLE_WORDS)
-        theirs, their_first = Words(batch["source_text"]).shingles(SHINGLE_WORDS)
+        sources, which = _distinct(batch["source_text"])
+        theirs, their_first = Words(sources).shingles(SHINGLE_WORDS)
+        orders = [np.argsort(theirs[a:b], kind="stable") for a, b in zip(their_first[:-1], their_first[1:])]
         rows = []
         for d, (doc, source, low) in enumerate(zip(batch["doc_id"].to_pylist(), batch["source_doc_id"].to_pylist(), batch["low"].to_pylist())):
-            own, other = values[first[d] : first[d + 1]], theirs[their_first[d] : their_first[d + 1]]
+            own, other = values[first[d] : first[d + 1]], theirs[their_first[which[d]] : their_first[which[d] + 1]]
             if len(own) and len(other):
-                rows.extend((doc, low + a, low + b, source, x) for a, b, x in shared_passages(own, other))
+                rows.extend((doc, low + a, low + b, source, x) for a, b, x in shared_passages(own, other, orders[which[d]]))
         columns = list(zip(*rows)) if rows else [[]] * 5
         types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.float64())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "start_word", "end_word", "source_doc_id", "similarity"])
@@ -314,7 +336,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     windows = stored(texts.mapInArrow(_windows, _WINDOWS), "compact-windows")
     first = windows.groupBy("window_hash").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last")).where("source_doc_id < last").drop("last")
     first = stored(first, "shared-windows")
-    shared = windows.where(may_contain(first, "window_hash")(F.col("window_hash")))
+    shared = may_contain(first, "window_hash")(windows, "window_hash")
     spans = F.collect_list(F.struct(F.expr(f"cast(window_hash & {HASHES - 1} as int)").alias("hash_no"), "low", "high"))
     pairs = shared.join(first, "window_hash").where("doc_id <> source_doc_id").groupBy("doc_id", "source_doc_id").agg(spans.alias("spans")).where(F.size("spans") >= ENOUGH)
     pairs = stored(pairs, "passage-pairs")
@@ -324,8 +346,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 def _compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The passages that ``pairs(doc_id, source_doc_id, spans)`` share."""
-    repeating = texts.where(may_contain(pairs, "doc_id")(F.col("doc_id")))
-    sources = texts.where(may_contain(pairs, "source_doc_id")(F.col("doc_id"))).select(F.col("doc_id").alias("source_doc_id"), F.col("text").alias("source_text"))
+    repeating = may_contain(pairs, "doc_id")(texts)
+    sources = may_contain(pairs, "source_doc_id")(texts).select(F.col("doc_id").alias("source_doc_id"), F.col("text").alias("source_text"))
     parts = pairs.join(repeating, "doc_id").select("doc_id", "source_doc_id", "spans", "text").mapInArrow(_stretches, "doc_id long, source_doc_id long, low int, text string")
     both = parts.join(sources, "source_doc_id").select("doc_id", "source_doc_id", "low", "text", "source_text")
     return both.mapInArrow(_verified, _PASSAGES).distinct()
@@ -336,11 +358,11 @@ def _further_pairs(texts: DataFrame, windows: DataFrame, pairs: DataFrame, found
     spans = pairs.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     known = found.groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("passages"))
     unexplained = stored(spans.join(known, "doc_id", "left").select("doc_id", "spans", "passages").mapInArrow(_unexplained, _OPEN), "unexplained-spans")
-    theirs = texts.where(may_contain(unexplained, "doc_id")(F.col("doc_id"))).join(unexplained, "doc_id")
+    theirs = may_contain(unexplained, "doc_id")(texts).join(unexplained, "doc_id")
     wanted = stored(theirs.select("doc_id", "text", "spans", "open").mapInArrow(_open_runs, "window_hash long, run long, doc_id long, low int"), "unexplained-runs")
     holders = windows.join(wanted.select("window_hash").distinct(), "window_hash", "left_semi")
     holders = stored(holders.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans")), "window-holders")
-    held = texts.where(may_contain(holders, "doc_id")(F.col("doc_id"))).join(holders, "doc_id").select("doc_id", "text", "spans").mapInArrow(_window_runs, "run long, doc_id long")
+    held = may_contain(holders, "doc_id")(texts).join(holders, "doc_id").select("doc_id", "text", "spans").mapInArrow(_window_runs, "run long, doc_id long")
     first = held.groupBy("run").agg(F.min("doc_id").alias("source_doc_id"))  # before the join, so that no task gets all holders of a common run
     span = F.struct(F.lit(0).alias("hash_no"), "low", (F.col("low") + _WIDTH).alias("high"))
     further = wanted.join(first, "run").where("source_doc_id < doc_id").groupBy("doc_id", "source_doc_id").agg(F.collect_list(span).alias("spans"))
@@ -379,9 +401,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     document of which no word is left goes; all other rows stay.
     """
     passages = stored(repeated_passages(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans")), "passage-spans")
-    marked = may_contain(passages, "doc_id")(F.col("doc_id"))
-    joined = docs.where(marked).join(passages.withColumnRenamed("doc_id", "cut_id"), F.col("doc_id") == F.col("cut_id"), "left").drop("cut_id")
-    whole = docs.where(~marked).unionByName(joined.where("spans is null").drop("spans"))
+    marked = may_contain(passages, "doc_id")
+    joined = marked(docs).join(passages.withColumnRenamed("doc_id", "cut_id"), F.col("doc_id") == F.col("cut_id"), "left").drop("cut_id")
+    whole = marked(docs, contained=False).unionByName(joined.where("spans is null").drop("spans"))
     cut = joined.where("spans is not null").mapInArrow(_cut, docs.schema).where(F.col("text").rlike(r"[^ \t-\r]"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
