@@ -145,6 +145,36 @@ def test_passages_made_of_frequent_lines(spark):
     assert all(r.doc_id % 10 == 3 for r in rows)
 
 
+def test_near_copies_around_a_frequent_line(spark):
+    docs = {}
+    for g in range(0, 1000, 10):  # the first document holds the line alone, two later ones 12 more words; one changes a word
+        line, own = words(g + 5001, 40), words(g + 5002, 12)
+        for i, part in enumerate((line, [*line, *own], [*line[:20], "changed", *line[21:], *own])):
+            docs[g + i] = " ".join([*words(3 * g + i + 9000, 60), *part, *words(3 * g + i + 13000, 60)])
+    rows = passages.repeated_passages(frame(spark, docs)).collect()
+    assert all(r.doc_id % 10 == 2 and r.source_doc_id == r.doc_id - 1 and 60 <= r.start_word < r.end_word <= 112 for r in rows)
+    assert len({r.doc_id for r in rows}) >= 97
+
+
+def test_near_copies_among_many_holders_of_a_line(spark):
+    line, docs = words(5001, 40), {}
+    for i in range(300):  # all hold the line; the last 100 repeat the passage of another one with a changed word
+        own = words(6000 + i % 200, 30)
+        docs[i] = " ".join([*words(7000 + i, 60), *line, *own[:15], *(["changed", *own[16:]] if i >= 200 else own[15:]), *words(8000 + i, 60)])
+    rows = passages.repeated_passages(frame(spark, docs)).collect()
+    assert all(r.source_doc_id == r.doc_id - 200 for r in rows)
+    assert len({r.doc_id for r in rows}) >= 99
+
+
+def test_windows_of_many_texts_equal_those_of_each():
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(1, top, n, dtype=np.uint64) for top in (2**63, 40) for n in (0, 45, 46, 47, 300, 2000)]
+    first = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    found = passages.all_windows(np.concatenate(texts), first)
+    expected = [(d, *w) for d, t in enumerate(texts) for w in passages.compact_windows(t, 46)]
+    assert sorted(zip(*(column.tolist() for column in found))) == sorted(expected)
+
+
 def test_benchmark_passages(spark, texts):
     items = spark.createDataFrame([(1, " ".join(words(2, 120)[30:70])), (2, ""), (3, None), (4, " ".join(words(9, 30)))], "item_id long, text string")
     hits = contamination.benchmark_hits(frame(spark, texts), items).collect()

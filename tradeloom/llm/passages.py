@@ -7,18 +7,20 @@ the upper nodes of the Cartesian tree over its hashes, about two per passage
 length. Two texts that share a passage have windows with the same hash there,
 so grouping windows by hash finds them for any length and position.
 
-Every window is compared with the first document that has its hash. Where
-windows of enough hash functions overlap, the two texts are compared shingle by
+Every window is compared with the first document that has its hash, shingle by
 shingle, which gives the exact passage and its similarity. That document may
-share no more than a frequent line, so a second pass takes the runs of
-``MIN_WORDS`` words that are still unexplained and looks for the first document
-that holds the whole run. So every exact repeat is found, whatever else shares
-its windows.
+share no more than a frequent line. Then the others of its group are grouped
+again by the shingles around that line which the first document lacks, and
+compared with the first of their new group. Documents that have only the line
+in common part at once, so the work doesn't grow with the square of their
+number. Small groups are compared completely instead; what counts as small
+doubles each time, so that few rounds are needed until no group is left.
 """
 
 from __future__ import annotations
 
-from itertools import chain
+from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +34,14 @@ from tradeloom.llm.words import Words, mix, text_slices
 SHINGLE_WORDS = 5
 MIN_WORDS = 50
 THRESHOLD = 0.75
-HASHES, ENOUGH = 4, 1
+HASHES = 4
 
 _WIDTH = MIN_WORDS - SHINGLE_WORDS + 1
 _FACTORS = np.random.default_rng(23).integers(1, 2**63, size=HASHES, dtype=np.uint64) | np.uint64(1)
+_NONE = np.uint64(2**64 - 1)
 _WINDOWS = "window_hash long, doc_id long, low int, high int"
-_OPEN = "doc_id long, spans array<struct<hash_no:int,low:int,high:int>>, open array<struct<low:int,high:int>>"
-_PASSAGES = "doc_id long, start_word int, end_word int, source_doc_id long, similarity double"
+_COMPARED = "doc_id long, start_word int, end_word int, source_doc_id long, similarity double, window_hash long, is_open boolean"
+_COMPARED_TYPES = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.float64(), pa.int64(), pa.bool_())
 
 
 def _least(hashes: np.ndarray, low: int, high: int) -> int:
@@ -66,53 +69,84 @@ def compact_windows(hashes: np.ndarray, width: int) -> list[tuple[int, int, int]
     return found
 
 
-def _keys(least: np.ndarray, hash_no: int) -> np.ndarray:
-    return (mix(least) & ~np.uint64(HASHES - 1)) | np.uint64(hash_no)
+def _of_runs(values: np.ndarray, choose: np.ufunc) -> np.ndarray:
+    """The least or greatest of every run of ``_WIDTH`` values."""
+    size = 1
+    while size < _WIDTH:
+        step = min(size, _WIDTH - size)
+        values = choose(values[:-step], values[step:])
+        size += step
+    return values
+
+
+def _runs_inside(first: np.ndarray) -> np.ndarray:
+    """Which runs of ``_WIDTH`` positions lie in one text; text ``d`` begins at ``first[d]``."""
+    ends = np.repeat(first[1:], np.diff(first))
+    return np.arange(_WIDTH, len(ends) + 1) <= ends[: max(0, len(ends) - _WIDTH + 1)]
+
+
+def _least_of_runs(hashes: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Positions that have the least hash of any of the chosen ``runs``."""
+    if not runs.any():
+        return np.zeros(0, dtype=np.int64)
+    padded = np.zeros(len(hashes) + _WIDTH - 1, dtype=np.uint64)
+    padded[_WIDTH - 1 : len(hashes)] = np.where(runs, _of_runs(hashes, np.minimum), 0)
+    return np.flatnonzero(hashes == _of_runs(padded, np.maximum))
+
+
+def all_windows(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The ``compact_windows`` of many texts at once: text, low, least, high."""
+    at = _least_of_runs(hashes, _runs_inside(first))
+    text = np.searchsorted(first, at, side="right") - 1
+    ranks = np.argsort(hashes[at], kind="stable")
+    equal = (np.diff(hashes[at][ranks]) == 0) & (np.diff(text[ranks]) == 0)
+    tied = np.unique(text[ranks[1:][equal]])  # texts where a least hash recurs are split one by one
+    own = ~np.isin(text, tied)
+    at, text = at[own], text[own]
+
+    # A window reaches to the next smaller hash on either side; a zero stands between two texts.
+    places, sizes = np.concatenate([first, at]), np.concatenate([np.zeros(len(first), np.uint64), hashes[at]])
+    order = np.argsort(places, kind="stable")
+    places, sizes = places[order], sizes[order]
+    windows, bounds = np.flatnonzero(sizes), []
+    for step in (-1, 1):
+        near, left = np.arange(len(sizes)) + step, windows
+        while len(left):
+            left = left[sizes[near[left]] > sizes[left]]
+            near[left] = near[near[left]]
+        bounds.append(near[windows])
+    low = places[bounds[0]] + (sizes[bounds[0]] > 0) - first[text]
+    found = [np.stack([text, low, at - first[text], places[bounds[1]] - first[text]])]
+    for d in tied.tolist():
+        split = np.array(compact_windows(hashes[first[d] : first[d + 1]], _WIDTH), dtype=np.int64).T
+        found.append(np.vstack([np.full(split.shape[1], d), split]))
+    text, low, least, high = np.concatenate(found, axis=1)
+    return text, low, least, high
 
 
 def _windows(batches):
     for batch in text_slices(batches):
         values, first = Words(batch["text"]).shingles(SHINGLE_WORDS)
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-        keys, docs, lows, highs = [], [], [], []
-        long_enough = np.flatnonzero(np.diff(first) >= _WIDTH)
-        for k, factor in enumerate(_FACTORS):
+        for factor in _FACTORS:
             hashes = values * factor
-            spans, counts = [], []
-            for at, end in zip(first[long_enough].tolist(), first[long_enough + 1].tolist()):
-                own = compact_windows(hashes[at:end], _WIDTH)
-                spans.extend(own)
-                counts.append(len(own))
-            if spans:
-                doc = np.repeat(long_enough, counts)
-                low, least, high = np.fromiter(chain.from_iterable(spans), dtype=np.int64, count=3 * len(spans)).reshape(-1, 3).T
-                keys.append(_keys(hashes[first[doc] + least], k))
-                docs.append(ids[doc])
-                lows.append(low)
-                highs.append(high)
-        if keys:
+            text, low, least, high = all_windows(hashes, first)
+            keys = mix(hashes[first[text] + least])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(docs), pa.int64()), pa.array(np.concatenate(lows).astype(np.int32)), pa.array(np.concatenate(highs).astype(np.int32))],
+                [pa.array(keys.view(np.int64)), pa.array(ids[text], pa.int64()), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))],
                 names=["window_hash", "doc_id", "low", "high"],
             )
 
 
-def covered(spans: np.ndarray, enough: int) -> list[tuple[int, int]]:
-    """Stretches where windows of at least ``enough`` hash functions overlap; rows are (hash, low, high)."""
-    if enough == 1:  # then it doesn't matter which of them overlap
-        found: list[tuple[int, int]] = []
-        for low, high in sorted(spans[:, 1:].tolist()):
-            if found and low <= found[-1][1]:
-                found[-1] = (found[-1][0], max(found[-1][1], high))
-            else:
-                found.append((low, high))
-        return found
-    size = int(spans[:, 2].max()) + 1
-    rows = spans[:, 0] * size
-    steps = np.bincount(rows + spans[:, 1], minlength=HASHES * size) - np.bincount(rows + spans[:, 2], minlength=HASHES * size)
-    depth = (np.cumsum(steps.reshape(HASHES, size), axis=1) > 0).sum(axis=0)
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], depth >= enough, [0]]).astype(np.int8)))
-    return [(int(a), int(b)) for a, b in zip(edges[::2], edges[1::2])]
+def covered(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretches that overlapping or adjoining spans cover together."""
+    found: list[tuple[int, int]] = []
+    for low, high in sorted(spans):
+        if found and low <= found[-1][1]:
+            found[-1] = (found[-1][0], max(found[-1][1], high))
+        else:
+            found.append((low, high))
+    return found
 
 
 def _jaccard(a: np.ndarray, b: np.ndarray) -> float:
@@ -161,25 +195,30 @@ def _grown(same: np.ndarray) -> list[tuple[int, int]]:
     return [(a, b) for a, b, _ in runs if b - a >= _WIDTH]
 
 
-def shared_passages(values: np.ndarray, source: np.ndarray, order: np.ndarray | None = None) -> list[tuple[int, int, float]]:
+def places_in(values: np.ndarray, source: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Where ``source``, which ``order`` sorts, first has each of ``values``; -1 where it hasn't."""
+    ranked = source[order]
+    at = np.minimum(np.searchsorted(ranked, values), len(ranked) - 1)
+    return np.where(ranked[at] == values, order[at], -1)
+
+
+def shared_passages(values: np.ndarray, source: np.ndarray, places: np.ndarray | None = None) -> list[tuple[int, int, float]]:
     """Passages of ``values`` that ``source`` repeats: first word, end word, similarity.
 
     A passage grows over gaps as long as its share of repeated shingles stays
     high enough for the threshold; its similarity is then the Jaccard
     similarity with the part of ``source`` that it repeats. Where that is too
     low, the passage may join several that lie apart in ``source``; each is
-    then judged alone. Exact repeats are always found. ``order``
-    sorts ``source``, where that is known already.
+    then judged alone. Exact repeats are always found. ``places`` are those of
+    ``places_in``, where they are known already.
     """
-    order = np.argsort(source, kind="stable") if order is None else order
-    ranked = source[order]
-    at = np.searchsorted(ranked, values)
-    same = ranked[np.minimum(at, len(ranked) - 1)] == values
+    places = places_in(values, source, np.argsort(source, kind="stable")) if places is None else places
+    same = places >= 0
     if np.count_nonzero(same) < THRESHOLD * _WIDTH:
         return []  # even one passage repeats more shingles
 
     def similarity(a: int, b: int, here: np.ndarray) -> float:
-        own, there = np.unique(values[a:b]), order[at[here]]
+        own, there = np.unique(values[a:b]), places[here]
         shift = there - here
         aligned = np.abs(shift - np.sort(shift)[len(shift) // 2]) <= (b - a) // 8  # leaves out shingles that recur elsewhere
         return max(_jaccard(own, np.unique(source[t.min() : t.max() + 1])) for t in (there, there[aligned]))
@@ -191,7 +230,7 @@ def shared_passages(values: np.ndarray, source: np.ndarray, order: np.ndarray |
         if x >= THRESHOLD:
             found.append((a, b, x))
             continue
-        shift = order[at[here]] - here
+        shift = places[here] - here
         ranks = np.argsort(shift, kind="stable")
         for part in np.split(here[ranks], np.flatnonzero(np.diff(shift[ranks]) > SHINGLE_WORDS) + 1):
             if len(part) >= THRESHOLD * _WIDTH:
@@ -218,108 +257,93 @@ def _distinct(texts: pa.Array) -> tuple[pa.Array, list[int]]:
 
 
 def _stretches(batches):
-    """Cuts out of each text the stretches that its windows cover, one row for each."""
+    """Cuts out of each text the stretches that its windows cover, one row for each source and stretch."""
     for batch in text_slices(batches):
-        texts, which = _distinct(batch["text"])
-        words = Words(texts)
+        words = Words(batch["text"])
         rows = []
-        for d, doc, source, spans in zip(which, batch["doc_id"].to_pylist(), batch["source_doc_id"].to_pylist(), batch["spans"]):
+        for d, (doc, windows) in enumerate(zip(batch["doc_id"].to_pylist(), batch["windows"])):
             first, n = int(words.first[d]), int(words.first[d + 1] - words.first[d])
-            s = spans.values
-            for low, high in covered(np.stack([s.field(i).to_numpy() for i in range(3)], axis=1), ENOUGH):
-                last = min(high + SHINGLE_WORDS - 1, n)
-                if last - low >= MIN_WORDS:
-                    part = words.data[words.starts[first + low] : words.ends[first + last - 1]]
-                    rows.append((doc, source, low, part.tobytes().decode()))
-        columns = list(zip(*rows)) if rows else [[]] * 4
-        types = (pa.int64(), pa.int64(), pa.int32(), pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "source_doc_id", "low", "text"])
+            spans = defaultdict(list)
+            unfinished = set()
+            for source, low, high, more in zip(*(windows.values.field(i).to_pylist() for i in range(4))):
+                spans[source].append((low, high))
+                if more:
+                    unfinished.add(source)
+            for source, own in spans.items():
+                for low, high in covered(own):
+                    last = min(high + SHINGLE_WORDS - 1, n)
+                    if last - low >= MIN_WORDS:
+                        part = words.data[words.starts[first + low] : words.ends[first + last - 1]]
+                        rows.append((doc, source, low, part.tobytes().decode(), source in unfinished))
+        columns = list(zip(*rows)) if rows else [[]] * 5
+        types = (pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.bool_())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "source_doc_id", "low", "text", "has_more"])
+
+
+def _beside(values: np.ndarray, first: np.ndarray, shared: np.ndarray, copied: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last positions and hashes by which texts are grouped again: what they hold beside the shingles ``shared`` with their source.
+
+    These are the least other shingles of each run that holds a shared one.
+    Runs that the source has completely, but not ``copied`` in one piece, differ
+    in how their shingles are put together: there the least ones of all hash
+    functions count as one.
+    """
+    inside = _runs_inside(first)
+    if not len(inside):
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), values[:0]
+    n = np.concatenate([[0], np.cumsum(shared)])
+    n = n[_WIDTH:] - n[:-_WIDTH]
+    whole, partly = inside & (n == _WIDTH) & ~copied[: len(n)], inside & (n > 0) & (n < _WIDTH)
+    places, hashes, together = [], [], np.zeros(len(n), dtype=np.uint64)
+    for factor in _FACTORS:
+        own = values * factor
+        if whole.any():
+            together = mix(together + _of_runs(own, np.minimum))
+        own[shared] = _NONE
+        places.append(_least_of_runs(own, partly))
+        hashes.append(own[places[-1]])
+    new = whole.copy()
+    new[1:] &= ~whole[:-1] | (together[1:] != together[:-1])
+    runs = np.flatnonzero(new)
+    at = np.concatenate([*places, runs])
+    return at, np.concatenate([*places, runs + _WIDTH - 1]), np.concatenate([*hashes, together[runs]])
 
 
 def _verified(batches):
+    """Passages that texts share with their source, and windows (without similarity) that group the texts again.
+
+    Texts for which ``has_more`` is false have no further partners and give no windows.
+    """
+    names = [column.split()[0] for column in _COMPARED.split(", ")]
     for batch in text_slices(text_slices(batches), "source_text"):
         values, first = Words(batch["text"]).shingles(SHINGLE_WORDS)
         sources, which = _distinct(batch["source_text"])
         theirs, their_first = Words(sources).shingles(SHINGLE_WORDS)
         orders = [np.argsort(theirs[a:b], kind="stable") for a, b in zip(their_first[:-1], their_first[1:])]
+        docs, source_ids, lows = (batch[c].to_numpy() for c in ("doc_id", "source_doc_id", "low"))
+        shared, explained, copied = np.zeros((3, len(values)), dtype=bool)
+        more = batch["has_more"].to_pylist() if "has_more" in batch.schema.names else [True] * len(docs)
         rows = []
-        for d, (doc, source, low) in enumerate(zip(batch["doc_id"].to_pylist(), batch["source_doc_id"].to_pylist(), batch["low"].to_pylist())):
+        for d, (doc, source, low) in enumerate(zip(docs.tolist(), source_ids.tolist(), lows.tolist())):
             own, other = values[first[d] : first[d + 1]], theirs[their_first[which[d]] : their_first[which[d] + 1]]
             if len(own) and len(other):
-                rows.extend((doc, low + a, low + b, source, x) for a, b, x in shared_passages(own, other, orders[which[d]]))
-        columns = list(zip(*rows)) if rows else [[]] * 5
-        types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.float64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "start_word", "end_word", "source_doc_id", "similarity"])
-
-
-def _unexplained(batches):
-    """Documents with runs that windows of all hash functions cover and no passage explains; ``open`` are the runs' starts."""
-    for batch in batches:
-        rows, opened = [], []
-        for d, (spans, known) in enumerate(zip(batch["spans"], batch["passages"].to_pylist())):
-            s = np.stack([spans.values.field(i).to_numpy() for i in range(3)], axis=1)
-            starts = np.zeros(int(s[:, 2].max()), dtype=bool)
-            for a, b in covered(s, HASHES):
-                starts[a : max(a, b - _WIDTH + 1)] = True
-            for p in known or []:
-                starts[p["start_word"] : p["end_word"] - MIN_WORDS + 1] = False
-            if starts.any():
-                rows.append(d)
-                opened.append([{"low": a, "high": b} for a, b in _stretches_of(starts)])
-        kept = batch.take(pa.array(rows, pa.int64()))
-        ranges = pa.array(opened, pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())])))
-        yield pa.RecordBatch.from_arrays([kept["doc_id"], kept["spans"], ranges], names=["doc_id", "spans", "open"])
-
-
-def _runs_at(hashes: np.ndarray, low: int, high: int) -> tuple[int, int, int]:
-    """The window's least position, and from where to where runs start that hold it."""
-    least = _least(hashes, low, high)
-    return least, max(low, least - _WIDTH + 1), min(least, high - _WIDTH) + 1
-
-
-def _open_runs(batches):
-    """Hashes of the unexplained runs whose own window is shared for every hash function."""
-    for batch in text_slices(batches):
-        values, first = Words(batch["text"]).shingles(SHINGLE_WORDS)
-        columns = [[np.zeros(0, t)] for t in (np.uint64, np.uint64, np.int64, np.int32)]
-        for d, (doc, spans, opened) in enumerate(zip(batch["doc_id"].to_pylist(), batch["spans"], batch["open"].to_pylist())):
-            own = values[first[d] : first[d + 1]]
-            runs = run_hashes(own)
-            wanted, keys = np.zeros(len(runs), dtype=bool), np.zeros(len(runs), dtype=np.uint64)
-            for o in opened:
-                wanted[o["low"] : o["high"]] = True
-            s = np.unique(np.stack([spans.values.field(i).to_numpy() for i in range(3)], axis=1), axis=0)
-            for k, factor in enumerate(_FACTORS):
-                hashes, shared = own * factor, np.zeros(len(runs), dtype=bool)
-                for low, high in s[(s[:, 0] == k) & (s[:, 2] <= len(own)), 1:].tolist():
-                    least, a, b = _runs_at(hashes, low, high)
-                    shared[a:b] = True
-                    if k == 0:
-                        keys[a:b] = _keys(hashes[least : least + 1], 0)
-                wanted &= shared
-                if not wanted.any():
-                    break
-            at = np.flatnonzero(wanted)
-            for column, own_values in zip(columns, (keys[at], runs[at], np.full(len(at), doc), at.astype(np.int32))):
-                column.append(own_values)
-        keys, runs, docs, lows = (np.concatenate(c) for c in columns)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(runs.view(np.int64)), pa.array(docs), pa.array(lows)], names=["window_hash", "run", "doc_id", "low"])
-
-
-def _window_runs(batches):
-    """Hashes of the runs that belong to each document's given windows of the first hash function."""
-    for batch in text_slices(batches):
-        values, first = Words(batch["text"]).shingles(SHINGLE_WORDS)
-        runs, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for d, (doc, spans) in enumerate(zip(batch["doc_id"].to_pylist(), batch["spans"].to_pylist())):
-            own = values[first[d] : first[d + 1]]
-            hashes, every = own * _FACTORS[0], run_hashes(own)
-            for s in spans:
-                if s["high"] <= len(own):
-                    _, a, b = _runs_at(hashes, s["low"], s["high"])
-                    runs.append(every[a:b])
-                    docs.append(np.full(b - a, doc))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(runs).view(np.int64)), pa.array(np.concatenate(docs))], names=["run", "doc_id"])
+                places = places_in(own, other, orders[which[d]])
+                shared[first[d] : first[d + 1]] = (places >= 0) & more[d]
+                for a, b, x in shared_passages(own, other, places):
+                    rows.append((doc, low + a, low + b, source, x, None, None))
+                    passage = slice(first[d] + a, first[d] + b - SHINGLE_WORDS + 1)
+                    explained[passage] = True
+                    copied[passage] |= x == 1
+        columns = list(zip(*rows)) if rows else [[]] * 7
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _COMPARED_TYPES)], names=names)
+
+        at, last, hashes = _beside(values, first, shared, copied)
+        d = np.searchsorted(first, at, side="right") - 1
+        keys = mix(hashes ^ mix(source_ids[d].astype(np.uint64) + np.uint64(1)))  # only texts with the same source are grouped
+        low, high = np.maximum(at - _WIDTH + 1, first[d]), np.minimum(last + _WIDTH, first[d + 1])
+        low, high = ((x - first[d] + lows[d]).astype(np.int32) for x in (low, high))
+        columns = [docs[d], low, high, source_ids[d], [None] * len(at), keys.view(np.int64), ~(explained[at] & explained[last])]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _COMPARED_TYPES)], names=names)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -334,39 +358,36 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     windows = stored(texts.mapInArrow(_windows, _WINDOWS), "compact-windows")
-    first = windows.groupBy("window_hash").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last")).where("source_doc_id < last").drop("last")
-    first = stored(first, "shared-windows")
-    shared = may_contain(first, "window_hash")(windows, "window_hash")
-    spans = F.collect_list(F.struct(F.expr(f"cast(window_hash & {HASHES - 1} as int)").alias("hash_no"), "low", "high"))
-    pairs = shared.join(first, "window_hash").where("doc_id <> source_doc_id").groupBy("doc_id", "source_doc_id").agg(spans.alias("spans")).where(F.size("spans") >= ENOUGH)
-    pairs = stored(pairs, "passage-pairs")
-    found = stored(_compared(texts, pairs), "passages")
-    return found.union(_compared(texts, _further_pairs(texts, windows, pairs, found))).distinct()
-
-
-def _compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The passages that ``pairs(doc_id, source_doc_id, spans)`` share."""
-    repeating = may_contain(pairs, "doc_id")(texts)
-    sources = may_contain(pairs, "source_doc_id")(texts).select(F.col("doc_id").alias("source_doc_id"), F.col("text").alias("source_text"))
-    parts = pairs.join(repeating, "doc_id").select("doc_id", "source_doc_id", "spans", "text").mapInArrow(_stretches, "doc_id long, source_doc_id long, low int, text string")
-    both = parts.join(sources, "source_doc_id").select("doc_id", "source_doc_id", "low", "text", "source_text")
-    return both.mapInArrow(_verified, _PASSAGES).distinct()
-
-
-def _further_pairs(texts: DataFrame, windows: DataFrame, pairs: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs like ``pairs`` for runs that no passage of ``found`` explains, with the first document that holds them."""
-    spans = pairs.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    known = found.groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("passages"))
-    unexplained = stored(spans.join(known, "doc_id", "left").select("doc_id", "spans", "passages").mapInArrow(_unexplained, _OPEN), "unexplained-spans")
-    theirs = may_contain(unexplained, "doc_id")(texts).join(unexplained, "doc_id")
-    wanted = stored(theirs.select("doc_id", "text", "spans", "open").mapInArrow(_open_runs, "window_hash long, run long, doc_id long, low int"), "unexplained-runs")
-    holders = windows.join(wanted.select("window_hash").distinct(), "window_hash", "left_semi")
-    holders = stored(holders.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans")), "window-holders")
-    held = may_contain(holders, "doc_id")(texts).join(holders, "doc_id").select("doc_id", "text", "spans").mapInArrow(_window_runs, "run long, doc_id long")
-    first = held.groupBy("run").agg(F.min("doc_id").alias("source_doc_id"))  # before the join, so that no task gets all holders of a common run
-    span = F.struct(F.lit(0).alias("hash_no"), "low", (F.col("low") + _WIDTH).alias("high"))
-    further = wanted.join(first, "run").where("source_doc_id < doc_id").groupBy("doc_id", "source_doc_id").agg(F.collect_list(span).alias("spans"))
-    return stored(further, "further-pairs")
+    partners, found = _partners(windows.withColumn("is_open", F.lit(True)), 2), []
+    while not found or not partners.isEmpty():
+        compared = stored(_compared(texts, partners), "compared-texts")
+        found.append(compared.where("similarity is not null").drop("window_hash", "is_open"))
+        rest = compared.where("similarity is null").select("window_hash", "doc_id", F.col("start_word").alias("low"), F.col("end_word").alias("high"), "is_open")
+        partners = _partners(rest, 2 ** (len(found) + 1))
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _partners(windows: DataFrame, small: int) -> DataFrame:
+    """For each document its open windows that earlier ones have too, with all of these in groups of up to ``small`` windows, else the first."""
+    groups = windows.groupBy("window_hash").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"), F.count("*").alias("size"))
+    groups = stored(groups.where("source_doc_id < last").drop("last"), "shared-windows")
+    shared = may_contain(groups, "window_hash")(windows, "window_hash")
+    sources = groups.select("window_hash", "source_doc_id", (F.col("size") > small).alias("has_more"))
+    if small > 2:  # of two, the first is the only partner
+        others = shared.join(groups.where(F.col("size").between(3, small)), "window_hash").where("doc_id > source_doc_id")
+        sources = sources.union(others.select("window_hash", "doc_id", F.lit(False)).distinct())
+    pairs = shared.where("is_open").join(sources, "window_hash").where("source_doc_id < doc_id")
+    return stored(pairs.groupBy("doc_id").agg(F.collect_list(F.struct("source_doc_id", "low", "high", "has_more")).alias("windows")), "window-partners")
+
+
+def _compared(texts: DataFrame, partners: DataFrame) -> DataFrame:
+    """What the documents share with their ``partners``, as ``_verified`` gives it."""
+    repeating = may_contain(partners, "doc_id")(texts).join(partners, "doc_id")
+    parts = repeating.select("doc_id", "windows", "text").mapInArrow(_stretches, "doc_id long, source_doc_id long, low int, text string, has_more boolean")
+    source_ids = partners.select(F.explode("windows.source_doc_id").alias("source_doc_id"))
+    sources = may_contain(source_ids, "source_doc_id")(texts).select(F.col("doc_id").alias("source_doc_id"), F.col("text").alias("source_text"))
+    both = parts.join(sources, "source_doc_id").select("doc_id", "source_doc_id", "low", "text", "has_more", "source_text")
+    return both.mapInArrow(_verified, _COMPARED)
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
