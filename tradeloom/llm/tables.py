@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tradeloom.session import fresh_dir
 
+BATCH_ROWS = 500  # whole texts that a Python worker gets at once; Spark's own 10,000 can be hundreds of MB
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``<root>/<name>.parquet``."""
@@ -22,7 +24,13 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to a new folder under the checkpoint folder and reads it back."""
     path = fresh_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = conf.get(key)
+    conf.set(key, min(int(rows), BATCH_ROWS) if int(rows) > 0 else BATCH_ROWS)
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(key, rows)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
