@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from tradeloom.llm import contamination, language_model, ngram_join, packing, passages, quality, token_counts, toxicity, url_rules, vectors
-from tradeloom.llm.idsets import may_contain
+from tradeloom.llm.idsets import folded, may_contain
 from tradeloom.llm.tokens import default_tokenizer, load_encoder
 from tradeloom.llm.words import Words
 
@@ -310,3 +310,16 @@ def test_long_blocks_are_scored_in_bounded_parts():
     parts = language_model.parts_of(lengths, 1000)
     assert sorted(np.concatenate(parts)) == list(range(500))
     assert max(lengths[p].sum() for p in parts) < 1000 + 300
+
+
+def test_id_filter_is_as_small_as_its_set_allows(spark):
+    table = np.zeros(1 << 12, dtype=np.int64)
+    table[[5, 4000]] = 1, 2
+    small = folded(table)
+    assert len(small) == 1 and int(np.bitwise_count(small).sum()) == 2
+    assert len(folded(np.full(1 << 12, -1))) == 1 << 12
+    ids, rows = spark.range(0, 90_000, 3), spark.range(100_000)
+    chosen = may_contain(ids, "id")
+    passed = {r.id for r in chosen(rows, "id").collect()}
+    assert passed >= set(range(0, 90_000, 3)) and len(passed) < 31_000
+    assert {r.id for r in chosen(rows, "id", contained=False).collect()} == set(range(100_000)) - passed
