@@ -10,9 +10,11 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from tradeloom.llm import contamination, language_model, ngram_join, packing, passages, quality, token_counts, toxicity, url_rules, vectors
 from tradeloom.llm.idsets import folded, may_contain
+from tradeloom.llm.tables import stored
 from tradeloom.llm.tokens import default_tokenizer, load_encoder
 from tradeloom.llm.words import Words
 
@@ -323,3 +325,22 @@ def test_id_filter_is_as_small_as_its_set_allows(spark):
     passed = {r.id for r in chosen(rows, "id").collect()}
     assert passed >= set(range(0, 90_000, 3)) and len(passed) < 31_000
     assert {r.id for r in chosen(rows, "id", contained=False).collect()} == set(range(100_000)) - passed
+
+
+def test_blocks_of_texts_do_not_follow_the_batches(spark):
+    docs = frame(spark, {i: f"same words and w{i}" for i in range(1200)}).select("doc_id", "text").coalesce(1)
+    blocks = stored(docs.mapInArrow(language_model._encode, language_model._BLOCKS), "blocks").collect()
+    assert len(blocks) == 1 and len(blocks[0].words) == 1200 + 4  # and the end
+    assert blocks[0].doc_ids == list(range(1200)) and set(blocks[0].lengths) == {5}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def setting(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"cleanup": [TaskContext.get().getLocalProperty(key)]})
+
+    before = spark.conf.get(key)
+    seen = stored(spark.range(1).coalesce(1).mapInArrow(setting, "cleanup string"), "setting").collect()
+    assert [r.cleanup for r in seen] == ["true"] and spark.conf.get(key) == before

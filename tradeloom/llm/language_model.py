@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm.tables import read, stored
+from tradeloom.llm.tables import read, run_once, stored
 from tradeloom.llm.words import Words, text_slices
 
 STATES = 8
@@ -41,17 +41,35 @@ _BLOCKS = "block long, words array<long>, counts array<int>, tokens binary, doc_
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
+def _blocks(batches):
+    """Slices of texts in runs of about ``_BLOCK_BYTES``, however few rows come at once."""
+    run, size = [], 0
+    for batch in text_slices(batches):
+        run.append(batch.select(["doc_id", "text"]))
+        size += batch.column("text").nbytes
+        if size >= _BLOCK_BYTES:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
 def _encode(batches):
     task = TaskContext.get().partitionId()
-    for number, batch in enumerate(text_slices(batches, max_bytes=_BLOCK_BYTES)):
-        words = Words(batch["text"])
-        known, tokens = np.unique(words.hashes, return_inverse=True)
-        known = np.append(known, _END)
-        tokens = np.insert(tokens, words.first[1:], len(known) - 1).astype("<u4")
-        lengths = np.diff(words.first) + 1
-        held = np.array([zlib.crc32(b"" if i is None else str(i).encode()) % 5 == HELD_OUT for i in batch["doc_id"].to_pylist()])
+    for number, run in enumerate(_blocks(batches)):
+        vocabularies, parts, lengths = [np.array([_END])], [], []
+        for batch in run:
+            words = Words(batch["text"])
+            known, places = np.unique(words.hashes, return_inverse=True)
+            parts.append(np.insert(places + sum(map(len, vocabularies)), words.first[1:], 0).astype("<u4"))  # the end is the first of all
+            vocabularies.append(known)
+            lengths.append(np.diff(words.first) + 1)
+        known, places = np.unique(np.concatenate(vocabularies), return_inverse=True)
+        tokens, lengths = places.astype("<u4")[np.concatenate(parts)], np.concatenate(lengths)
+        ids = pa.concat_arrays([batch["doc_id"] for batch in run])
+        held = np.array([zlib.crc32(b"" if i is None else str(i).encode()) % 5 == HELD_OUT for i in ids.to_pylist()])
         counts = np.bincount(tokens[~np.repeat(held, lengths)], minlength=len(known))
-        row = [(task << 32) + number, known.view(np.int64), counts, tokens.tobytes(), batch["doc_id"], lengths, held]
+        row = [(task << 32) + number, known.view(np.int64), counts, tokens.tobytes(), ids, lengths, held]
         schema = pa.schema([("block", pa.int64()), ("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("tokens", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("held_out", pa.list_(pa.bool_()))])
         yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
 
@@ -168,7 +186,8 @@ def train(blocks: DataFrame, shares: np.ndarray) -> HiddenMarkovModel:
     columns = [f"s{k}" for k in range(STATES)]
     for _ in range(ROUNDS):
         counted = blocks.select("words", "tokens", "lengths", "held_out").mapInArrow(_expected_counts(model), "key int, " + ", ".join(f"{c} float" for c in columns))
-        summed = counted.groupBy("key").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
+        with run_once(blocks.sparkSession):
+            summed = counted.groupBy("key").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
         keys, rows = summed["key"].to_numpy(), summed[columns].to_numpy(dtype=np.float64)
         totals = np.zeros((CLASSES, STATES))
         totals[keys[keys >= 0]] = rows[keys >= 0]
@@ -184,15 +203,15 @@ def _score(model: HiddenMarkovModel, n_words: int, n_tokens: int):
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         row = {c: block[c][0] for c in block.column_names}
-        words = row["words"].values.to_numpy()
-        known = np.zeros(len(words), dtype=np.int64)
-        known[counts["place"].to_numpy()] = counts["count"].to_numpy()
         tokens = np.frombuffer(row["tokens"].as_buffer(), dtype="<u4")
+        known = np.zeros(int(tokens.max()) + 1, dtype=np.int64)
+        known[counts["place"].to_numpy()] = counts["count"].to_numpy()
+        # A word that training never saw says nothing about the state.
+        factors = np.ones((len(known), STATES))
+        factors[counts["place"].to_numpy()] = model.factors[counts["class"].to_numpy()]
         lengths = row["lengths"].values.to_numpy().astype(np.int64)
         edges = np.concatenate([[0], np.cumsum(lengths)])
         base = np.log10((known + 0.5) / (n_tokens + 0.5 * (n_words + 1)))[tokens]
-        # A word that training never saw says nothing about the state.
-        factors = np.where((known > 0)[:, None], model.factors[word_class(words)], 1.0)
         base_scores = np.add.reduceat(base, edges[:-1])
         scores = base_scores.copy()
         for own in parts_of(lengths):
@@ -227,8 +246,8 @@ def language_scores(docs: DataFrame) -> DataFrame:
     shares = np.zeros(CLASSES)
     shares[sizes["class"].to_numpy(dtype=np.int64)] = sizes["tokens"] + 0.5 * sizes["words"]
     model = train(blocks, shares / max(shares.sum(), 1))
-    of_blocks = words.join(counts, "word").select(F.col("block").alias("of_block"), "place", "count")
-    scored = blocks.groupBy("block").cogroup(of_blocks.groupBy("of_block")).applyInArrow(_score(model, n_words, n_tokens), _SCORES)
+    of_blocks = words.join(counts, "word").select(F.col("block").alias("of_block"), "place", "count", by_class.alias("class"))
+    scored = blocks.drop("words", "counts").groupBy("block").cogroup(of_blocks.groupBy("of_block")).applyInArrow(_score(model, n_words, n_tokens), _SCORES)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

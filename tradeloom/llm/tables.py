@@ -7,6 +7,8 @@ them back from there, also after executors were lost.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,18 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+@contextmanager
+def run_once(spark: SparkSession) -> Iterator[None]:
+    """For jobs whose result is kept: their shuffle files go as soon as they end, not when the driver next collects garbage."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to a new folder under the checkpoint folder and reads it back."""
     path = fresh_dir(df.sparkSession, name)
@@ -28,7 +42,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     rows = conf.get(key)
     conf.set(key, min(int(rows), BATCH_ROWS) if int(rows) > 0 else BATCH_ROWS)
     try:
-        df.write.option("compression", "zstd").parquet(path)
+        with run_once(df.sparkSession):
+            df.write.option("compression", "zstd").parquet(path)
     finally:
         conf.set(key, rows)
     return df.sparkSession.read.schema(df.schema).parquet(path)
